@@ -3,6 +3,7 @@ expressions, so they stay inside whole-stage code generation."""
 
 from runcast.functions.columns import (
     clean_category,
+    days_between,
     hex_color,
     nan_to_null,
     plain_decimal,
@@ -14,6 +15,7 @@ from runcast.functions.columns import (
 
 __all__ = [
     "clean_category",
+    "days_between",
     "hex_color",
     "nan_to_null",
     "plain_decimal",

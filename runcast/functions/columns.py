@@ -52,3 +52,9 @@ def title_case(c: str | Column) -> Column:
 def hex_color(r: str | Column, g: str | Column, b: str | Column) -> Column:
     """``#RRGGBB`` in upper case from three integer channels."""
     return F.format_string("#%02X%02X%02X", _col(r).cast("int"), _col(g).cast("int"), _col(b).cast("int"))
+
+
+def days_between(start: str | Column, end: str | Column) -> Column:
+    """Fractional days from ``start`` to ``end``; exact for zone-less
+    timestamps (no daylight-saving shifts)."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(86400.0 * 1e6)
