@@ -50,3 +50,11 @@ def small_values(df: DataFrame, column: str, limit: int = 100_000) -> list:
     if len(rows) > limit:
         raise ValueError(f"{column} has more than {limit} distinct values")
     return sorted(r[0] for r in rows if r[0] is not None)
+
+
+def ship_with_tasks(module) -> None:
+    """Serialise ``module``'s functions by value when they run inside
+    Python workers, so executors need no installed copy of this package."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
