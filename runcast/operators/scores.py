@@ -45,12 +45,17 @@ def soft_vote(scores: DataFrame, models: Iterable[str] = MODELS) -> DataFrame:
     )
 
 
+TIE = 1e-12
+
+
 def with_top(scores: DataFrame) -> DataFrame:
     """Adds ``top_prob`` (the id's largest probability) and ``is_top``
-    (this label ties the largest); ties all count as top labels."""
+    (this label ties the largest); ties all count as top labels.  Blended
+    values that differ only by floating-point summation order (below 1e-12)
+    count as tied."""
     top = F.max("prob").over(by_id())
     return scores.withColumn("top_prob", top).withColumn(
-        "is_top", F.coalesce(F.col("prob") == F.col("top_prob"), F.lit(False))
+        "is_top", F.coalesce(F.col("prob") >= F.col("top_prob") - F.lit(TIE), F.lit(False))
     )
 
 

@@ -234,3 +234,123 @@ def top_label_confidence(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.when(F.col("inside"), F.col("top"))).alias("upper_whisker"),
         F.count(F.when(~F.col("inside"), 1)).cast("bigint").alias("outliers"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the jobs above return, over tables registered
+# under their own names; the tests run them on DuckDB and compare.
+
+_BLEND_SQL = """
+s AS (
+  SELECT id, label, SUM(COALESCE(prob, 0)) / 3.0 AS prob
+  FROM (SELECT DISTINCT model, id, label, prob FROM class_scores)
+  GROUP BY id, label
+),
+t AS (
+  SELECT s.*, MAX(prob) OVER (PARTITION BY id) AS top,
+         prob >= MAX(prob) OVER (PARTITION BY id) - 1e-12 AS is_top
+  FROM s
+)"""
+
+SOFT_VOTE_SQL = f"WITH {_BLEND_SQL} SELECT id, label, prob FROM s"
+
+MAX_POOL_SQL = """
+SELECT id, label, CASE WHEN COUNT(*) = COUNT(prob) THEN MAX(prob) END AS prob
+FROM class_scores GROUP BY id, label
+"""
+
+VALIDATION_SUMMARY_SQL = """
+SELECT true_label, COUNT(*) AS rows,
+       CASE WHEN COUNT(*) = COUNT(pred) THEN AVG(pred) END AS mean_pred
+FROM validation_outcomes GROUP BY true_label
+"""
+
+_SINGLETONS_SQL = "SELECT label FROM unit_labels GROUP BY label HAVING COUNT(*) = 1"
+
+
+def _sharpen_sql(chosen: str) -> str:
+    return f"""
+WITH {_BLEND_SQL},
+chosen AS ({chosen}),
+sel AS (SELECT DISTINCT id FROM t WHERE is_top AND label IN (SELECT * FROM chosen))
+SELECT id, label,
+       CASE WHEN id IN (SELECT id FROM sel)
+            THEN 0.5 * prob + 0.5 * CASE WHEN is_top THEN 1 ELSE 0 END
+            ELSE prob END AS prob
+FROM t
+"""
+
+
+SINGLETON_CALIBRATION_SQL = _sharpen_sql(_SINGLETONS_SQL)
+SUPPORT_CALIBRATION_SQL = _sharpen_sql(
+    "SELECT true_label FROM validation_outcomes GROUP BY true_label HAVING COUNT(*) = 4"
+)
+RELIABLE_CALIBRATION_SQL = _sharpen_sql(
+    "SELECT true_label FROM validation_outcomes GROUP BY true_label "
+    "HAVING COUNT(*) IN (3, 4) AND COUNT(*) = COUNT(pred) AND AVG(pred) = 1"
+)
+
+SINGLETON_BAND_CALIBRATION_SQL = f"""
+WITH {_BLEND_SQL},
+sel AS (SELECT id, MAX(top) AS top FROM t
+        WHERE is_top AND label IN ({_SINGLETONS_SQL}) GROUP BY id)
+SELECT t.id, t.label,
+  CASE WHEN sel.top >= 0.5 THEN 0.5 * prob + 0.5 * CASE WHEN is_top THEN 1 ELSE 0 END ELSE prob END AS prob_high,
+  CASE WHEN sel.top < 0.5 THEN 0.5 * prob + 0.5 * CASE WHEN is_top THEN 1 ELSE 0 END ELSE prob END AS prob_low
+FROM t LEFT JOIN sel ON t.id = sel.id
+"""
+
+SINGLETON_FLATTEN_SQL = f"""
+WITH {_BLEND_SQL},
+sel AS (SELECT DISTINCT id FROM t WHERE is_top AND label IN ({_SINGLETONS_SQL})),
+grid AS (SELECT i.id, c.label FROM (SELECT DISTINCT id FROM s) i,
+         (SELECT CAST(range AS INTEGER) AS label FROM range(198)) c)
+SELECT g.id, g.label,
+  CASE WHEN g.id IN (SELECT id FROM sel) THEN 0.5 * COALESCE(s.prob, 0) + 0.5 / 198
+       ELSE COALESCE(s.prob, 0) END AS prob
+FROM grid g LEFT JOIN s ON g.id = s.id AND g.label = s.label
+"""
+
+TWO_WAY_CALIBRATION_SQL = f"""
+WITH {_BLEND_SQL},
+v AS (SELECT true_label, COUNT(*) AS n, COUNT(pred) AS k, AVG(pred) AS m
+      FROM validation_outcomes GROUP BY true_label),
+good AS (SELECT DISTINCT id FROM t WHERE is_top AND label IN
+         (SELECT true_label FROM v WHERE n >= 3 AND n = k AND m = 1)),
+poor AS (SELECT DISTINCT id FROM t WHERE is_top AND label IN
+         (SELECT true_label FROM v WHERE n >= 3 AND n = k AND m = 0)),
+grid AS (SELECT i.id, c.label FROM (SELECT DISTINCT id FROM s) i,
+         (SELECT CAST(range AS INTEGER) AS label FROM range(198)) c),
+g AS (
+  SELECT grid.id, grid.label, COALESCE(t.prob, 0) AS p, COALESCE(t.is_top, FALSE) AS is_top,
+    CASE WHEN grid.id IN (SELECT id FROM good) THEN 'sharpen'
+         WHEN grid.id IN (SELECT id FROM poor) THEN 'flatten' ELSE 'none' END AS action
+  FROM grid LEFT JOIN t ON grid.id = t.id AND grid.label = t.label
+)
+SELECT id, label,
+  CASE action WHEN 'sharpen' THEN 0.5 * p + 0.5 * CASE WHEN is_top THEN 1 ELSE 0 END
+              WHEN 'flatten' THEN 0.5 * p + 0.5 / 198 ELSE p END AS prob,
+  action
+FROM g
+"""
+
+TOP_LABEL_CONFIDENCE_SQL = f"""
+WITH {_BLEND_SQL},
+ids AS (
+  SELECT id, MAX(top) AS top,
+         BOOL_OR(is_top AND label IN ({_SINGLETONS_SQL})) AS singleton
+  FROM t GROUP BY id
+),
+box AS (
+  SELECT singleton, COUNT(*) AS ids,
+         quantile_cont(top, 0.25) AS q1, quantile_cont(top, 0.5) AS median,
+         quantile_cont(top, 0.75) AS q3
+  FROM ids GROUP BY singleton
+)
+SELECT b.singleton, b.ids, b.q1, b.median, b.q3,
+  MIN(CASE WHEN i.top BETWEEN b.q1 - 1.5 * (b.q3 - b.q1) AND b.q3 + 1.5 * (b.q3 - b.q1) THEN i.top END) AS lower_whisker,
+  MAX(CASE WHEN i.top BETWEEN b.q1 - 1.5 * (b.q3 - b.q1) AND b.q3 + 1.5 * (b.q3 - b.q1) THEN i.top END) AS upper_whisker,
+  COUNT(*) FILTER (WHERE NOT (i.top BETWEEN b.q1 - 1.5 * (b.q3 - b.q1) AND b.q3 + 1.5 * (b.q3 - b.q1))) AS outliers
+FROM box b JOIN ids i ON b.singleton = i.singleton
+GROUP BY b.singleton, b.ids, b.q1, b.median, b.q3
+"""
