@@ -25,26 +25,26 @@ def local_quadratic(points: DataFrame, group: str, x: str, y: str, span: float =
         F.sum("c").alias("n"), F.count("*").alias("distinct_x")
     ).where((F.col("n") >= 4) & (F.col("distinct_x") >= 3))
     grid = grid.join(sizes.select(group, "n"), group)
-    at = grid.select(group, F.col(x).alias("t"), "n")
+    at = grid.select(group, F.col(x).alias("at_x"), "n")
     pairs = at.join(grid.select(group, x, "c", "sy"), group).withColumn(
-        "gap", F.abs(F.col(x) - F.col("t")).cast("double")
+        "gap", F.abs(F.col(x) - F.col("at_x")).cast("double")
     )
-    near = Window.partitionBy(group, "t").orderBy("gap").rangeBetween(Window.unboundedPreceding, 0)
+    near = Window.partitionBy(group, "at_x").orderBy("gap").rangeBetween(Window.unboundedPreceding, 0)
     pairs = pairs.withColumn("cum", F.sum("c").over(near)).withColumn(
         "q", F.floor(F.col("n") * F.lit(span))
     )
-    reach = Window.partitionBy(group, "t")
+    reach = Window.partitionBy(group, "at_x")
     pairs = pairs.withColumn(
         "dmax", F.min(F.when(F.col("cum") >= F.col("q"), F.col("gap"))).over(reach)
     )
     ratio = F.col("gap") / F.col("dmax")
     pairs = pairs.withColumn(
         "w", F.when(F.col("gap") < F.col("dmax"), F.pow(1 - F.pow(ratio, 3), 3)).otherwise(0.0)
-    ).withColumn("u", (F.col(x) - F.col("t")).cast("double"))
+    ).withColumn("u", (F.col(x) - F.col("at_x")).cast("double"))
     wc = F.col("w") * F.col("c")
     ws = F.col("w") * F.col("sy")
     u = F.col("u")
-    m = pairs.groupBy(group, "t").agg(
+    m = pairs.groupBy(group, "at_x").agg(
         F.sum(wc).alias("s0"),
         F.sum(wc * u).alias("s1"),
         F.sum(wc * u * u).alias("s2"),
@@ -61,4 +61,4 @@ def local_quadratic(points: DataFrame, group: str, x: str, y: str, span: float =
     num = t0 * (s2 * s4 - s3 * s3) - s1 * (t1 * s4 - s3 * t2) + s2 * (t1 * s3 - s2 * t2)
     scale = F.greatest(F.abs(s0 * s2 * s4), F.lit(1e-300))
     fitted = F.when(F.abs(det) > scale * 1e-12, num / det)
-    return m.select(group, F.col("t").alias(x), fitted.alias("fitted"), "points")
+    return m.select(group, F.col("at_x").alias(x), fitted.alias("fitted"), "points")

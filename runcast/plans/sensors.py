@@ -392,3 +392,76 @@ def label_coverage(labels: DataFrame, pan: DataFrame) -> DataFrame:
 def label_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     """Labels without a run, training runs without a label, labels on test runs."""
     return label_coverage(read_table(spark, root, "unit_labels"), panel(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the jobs above return, over tables registered
+# under their own names; the tests run them on DuckDB and compare.
+
+_NUMERIC_SENSORS = [s for s in SENSOR_NAMES if s not in TEXT_SENSORS]
+
+PANEL_SQL = (
+    "SELECT regexp_extract(file_path, '([^/]+)/[^/]+$', 1) AS type, "
+    "CAST(regexp_extract(file_path, '([0-9]+)[.][A-Za-z]+$', 1) AS BIGINT) AS unit, time, "
+    + ", ".join(f"CASE WHEN CAST({s} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {s} END AS {s}" for s in _NUMERIC_SENSORS)
+    + ", " + ", ".join(TEXT_SENSORS)
+    + " FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY file_path, line_no) AS copy"
+    " FROM sensor_runs WHERE line_no BETWEEN 1 AND 60) WHERE copy = 1"
+)
+
+_PROFILE_PARTS = [
+    f"SELECT '{s}' AS sensor, COUNT(DISTINCT {s}) + CASE WHEN COUNT({s}) < COUNT(*) THEN 1 ELSE 0 END "
+    f"AS distinct_values, COUNT(*) - COUNT({s}) AS null_values, TRUE AS numeric FROM p"
+    for s in _NUMERIC_SENSORS
+] + [
+    f"SELECT '{s}', COUNT(DISTINCT {s}) + CASE WHEN COUNT({s}) < COUNT(*) THEN 1 ELSE 0 END, "
+    f"COUNT(*) - COUNT({s}), COALESCE(BOOL_AND(regexp_matches(trim({s}), "
+    r"'^-?([0-9]+([.][0-9]*)?|[.][0-9]+)$')), TRUE) FROM p"
+    for s in TEXT_SENSORS
+]
+
+SENSOR_COLUMN_PROFILE_SQL = (
+    f"WITH p AS ({PANEL_SQL}), prof AS ({' UNION ALL '.join(_PROFILE_PARTS)}) "
+    "SELECT sensor, distinct_values, null_values, numeric, "
+    "numeric AND null_values = 0 AND distinct_values > 2 AS kept FROM prof"
+)
+
+CLASS_SUPPORT_SQL = f"""
+WITH p AS ({PANEL_SQL}), tu AS (SELECT DISTINCT unit FROM p WHERE type = 'train')
+SELECT label, COUNT(*) AS labelled_units,
+       COUNT(DISTINCT CASE WHEN id IN (SELECT unit FROM tu) THEN id END) AS panel_units,
+       COUNT(*) = 1 AS singleton
+FROM unit_labels GROUP BY label
+"""
+
+LABEL_EXTREMES_SQL = f"""
+WITH p AS ({PANEL_SQL}), tu AS (SELECT DISTINCT unit FROM p WHERE type = 'train'),
+c AS (SELECT label, COUNT(DISTINCT id) AS units FROM unit_labels
+      WHERE id IN (SELECT unit FROM tu) GROUP BY label),
+m AS (SELECT 'major' AS side, ROW_NUMBER() OVER (ORDER BY units DESC, label) AS rank, label, units FROM c
+      UNION ALL
+      SELECT 'minor', ROW_NUMBER() OVER (ORDER BY units, label), label, units FROM c)
+SELECT side, CAST(rank AS INTEGER) AS rank, label, units FROM m WHERE rank <= 5
+"""
+
+INCOMPLETE_RUNS_SQL = f"""
+WITH p AS ({PANEL_SQL}),
+g AS (SELECT type, unit, COUNT(*) AS rows, MIN(time) AS first_time, MAX(time) AS last_time,
+             60 - COUNT(DISTINCT CASE WHEN time BETWEEN 0 AND 59 THEN time END) AS missing,
+             COUNT(*) FILTER (WHERE time NOT BETWEEN 0 AND 59) AS extra
+      FROM p GROUP BY type, unit)
+SELECT * FROM g WHERE missing > 0 OR extra > 0
+"""
+
+LABEL_COVERAGE_SQL = f"""
+WITH p AS ({PANEL_SQL}), u AS (SELECT DISTINCT type, unit FROM p)
+SELECT 'label_without_run' AS issue, id, label FROM unit_labels
+ WHERE id NOT IN (SELECT unit FROM u)
+UNION ALL
+SELECT 'train_without_label', unit, CAST(NULL AS INTEGER) FROM u
+ WHERE type = 'train' AND unit NOT IN (SELECT id FROM unit_labels)
+UNION ALL
+SELECT 'label_on_test', id, label FROM unit_labels
+ WHERE id IN (SELECT unit FROM u WHERE type = 'test')
+   AND id NOT IN (SELECT unit FROM u WHERE type = 'train')
+"""
