@@ -482,3 +482,47 @@ def sensor_classification_end_to_end(spark: SparkSession, root: str) -> DataFram
     out = write_table(cal, f"{base}/calibrated")
     write_wide_csv(out, f"{base}/submission", ["unit"], "label", "prob", classes, fill=0.0)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the exact jobs above return, over tables
+# registered under their own names; the tests run them on DuckDB and compare.
+
+def _share3_sql(k: str, n: str) -> str:
+    """k / n to 3 decimals, halves to even, from the integers."""
+    q = f"(({k}) * 1000 // ({n}))"
+    rem = f"(({k}) * 1000 - {q} * ({n}))"
+    up = f"(CASE WHEN 2 * {rem} > ({n}) OR (2 * {rem} = ({n}) AND {q} % 2 = 1) THEN 1 ELSE 0 END)"
+    return f"CAST(({q} + {up}) AS DOUBLE) / 1000"
+
+
+def _units_sql() -> str:
+    from runcast.plans.sensors import PANEL_SQL
+
+    return f"SELECT DISTINCT type, unit, CAST(unit % 20 + 1 AS INTEGER) AS cluster FROM ({PANEL_SQL})"
+
+
+CLUSTER_VOTE_SQL = f"""
+WITH u AS ({_units_sql()}),
+lab AS (SELECT u.unit, u.cluster, l.label FROM u JOIN unit_labels l ON u.unit = l.id WHERE u.type = 'train'),
+labels AS (SELECT DISTINCT label FROM lab),
+tot AS (SELECT cluster, COUNT(*) AS n FROM lab GROUP BY cluster),
+cnt AS (SELECT cluster, label, COUNT(*) AS k FROM lab GROUP BY cluster, label)
+SELECT t.unit, labels.label,
+       CASE WHEN tot.n IS NULL THEN NULL ELSE {_share3_sql('COALESCE(cnt.k, 0)', 'tot.n')} END AS prob
+FROM (SELECT unit, cluster FROM u WHERE type = 'test') t CROSS JOIN labels
+LEFT JOIN tot ON t.cluster = tot.cluster
+LEFT JOIN cnt ON cnt.cluster = t.cluster AND cnt.label = labels.label
+"""
+
+CLUSTER_LABEL_HEATMAP_SQL = f"""
+WITH u AS ({_units_sql()}),
+x AS (SELECT u.cluster, CASE WHEN u.type = 'train' THEN l.label END AS label
+      FROM u LEFT JOIN unit_labels l ON u.unit = l.id),
+c AS (SELECT cluster, label, COUNT(*) AS units FROM x GROUP BY cluster, label),
+t AS (SELECT cluster, SUM(units) AS total FROM c GROUP BY cluster),
+r AS (SELECT label, CAST(ROW_NUMBER() OVER (ORDER BY label IS NULL, SUM(units) DESC, label) AS INTEGER) AS label_rank
+      FROM c GROUP BY label)
+SELECT c.cluster, c.label, c.units, {_share3_sql('c.units', 't.total')} AS ratio, r.label_rank
+FROM c JOIN t ON c.cluster = t.cluster JOIN r ON c.label IS NOT DISTINCT FROM r.label
+"""
