@@ -41,11 +41,27 @@ def normalised(rows, digits: int = 6) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same(df, root: str, sql: str, digits: int = 6) -> None:
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, root: str, sql: str, digits: int = 4) -> None:
+    """Same columns, same number of rows, and row by row (after sorting on
+    values rounded to ``digits``) equal up to floating-point noise."""
     cols, expected = duck(root, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    got = normalised([tuple(r) for r in df.collect()], digits)
-    want = normalised(expected, digits)
+    got = [tuple(_norm(v, 12) for v in r) for r in df.collect()]
+    want = [tuple(_norm(v, 12) for v in r) for r in expected]
     assert len(got) == len(want), (len(got), len(want))
-    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+
+    def order(r):
+        return tuple((x is None, str(_norm(x, digits))) for x in r)
+
+    got.sort(key=order)
+    want.sort(key=order)
+    diffs = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not diffs, diffs[:5]
