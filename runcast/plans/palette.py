@@ -209,3 +209,54 @@ def palette_by_region(spark: SparkSession, root: str, top: int = 3) -> DataFrame
         "rank", F.row_number().over(grp.orderBy(F.desc("share"), "cell")).cast("int")
     )
     return out.where(F.col("rank") <= top).select("level", "continent", "country", "rank", "cell", "share")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the exact jobs above return, over tables
+# registered under their own names; the tests run them on DuckDB and compare.
+
+_OPAQUE_SQL = "SELECT DISTINCT ON (image_id, x, y) * FROM pixels WHERE a = 255"
+
+IMAGE_PIXEL_INGEST_SQL = """
+SELECT p.image_id, CAST(p.x AS INTEGER) AS x, CAST(p.y AS INTEGER) AS y,
+       CAST(p.r AS INTEGER) AS r, CAST(p.g AS INTEGER) AS g, CAST(p.b AS INTEGER) AS b
+FROM (SELECT DISTINCT ON (image_id, x, y) * FROM pixels) p
+WHERE p.a = 255 AND p.image_id IN (SELECT image_id FROM frames)
+  AND p.r BETWEEN 0 AND 255 AND p.g BETWEEN 0 AND 255 AND p.b BETWEEN 0 AND 255
+  AND p.x BETWEEN 0 AND 19 AND p.y BETWEEN 0 AND 19
+"""
+
+COLOR_BARCODE_SQL = f"""
+WITH m AS (
+  SELECT image_id, printf('#%02X%02X%02X', CAST(floor(AVG(r) + 0.5) AS INTEGER),
+                         CAST(floor(AVG(g) + 0.5) AS INTEGER), CAST(floor(AVG(b) + 0.5) AS INTEGER)) AS hex
+  FROM ({_OPAQUE_SQL}) GROUP BY image_id
+)
+SELECT f.source, COUNT(*) AS images, MIN(f.released) AS first_release, MAX(f.released) AS last_release,
+       string_agg(m.hex, '' ORDER BY f.released NULLS LAST, f.image_id) AS barcode
+FROM m JOIN frames f ON m.image_id = f.image_id GROUP BY f.source
+"""
+
+PALETTE_BY_REGION_SQL = f"""
+WITH px AS (
+  SELECT CAST(floor(r / 64) * 16 + floor(g / 64) * 4 + floor(b / 64) AS INTEGER) AS cell, f.continent,
+         array_to_string(list_transform(string_split(lower(trim(f.country)), ' '),
+                                        lambda w: upper(w[1]) || w[2:]), ' ') AS country
+  FROM ({_OPAQUE_SQL}) p JOIN frames f ON p.image_id = f.image_id
+),
+g AS (
+  SELECT 'country' AS level, continent, country, cell, COUNT(*) AS n FROM px GROUP BY ALL
+  UNION ALL SELECT 'continent', continent, NULL, cell, COUNT(*) FROM px GROUP BY continent, cell
+  UNION ALL SELECT 'all', NULL, NULL, cell, COUNT(*) FROM px GROUP BY cell
+),
+s AS (
+  SELECT level, continent, country, cell,
+         n / SUM(n) OVER (PARTITION BY level, continent, country) AS share
+  FROM g
+),
+r AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY level, continent, country ORDER BY share DESC, cell) AS INTEGER) AS rank
+  FROM s
+)
+SELECT level, continent, country, rank, cell, share FROM r WHERE rank <= 3
+"""
