@@ -8,6 +8,7 @@ from runcast.functions.columns import (
     nan_to_null,
     plain_decimal,
     role_from_path,
+    seconds_between,
     title_case,
     trim_upper,
     unit_from_path,
@@ -20,6 +21,7 @@ __all__ = [
     "nan_to_null",
     "plain_decimal",
     "role_from_path",
+    "seconds_between",
     "title_case",
     "trim_upper",
     "unit_from_path",

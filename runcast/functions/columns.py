@@ -54,7 +54,19 @@ def hex_color(r: str | Column, g: str | Column, b: str | Column) -> Column:
     return F.format_string("#%02X%02X%02X", _col(r).cast("int"), _col(g).cast("int"), _col(b).cast("int"))
 
 
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds (with microseconds) from ``start`` to ``end`` for zone-less
+    timestamps: the difference is a day-time interval, read field by field,
+    so no session time zone or daylight-saving shift takes part."""
+    d = _col(end) - _col(start)
+    return (
+        F.extract(F.lit("DAY"), d).cast("double") * 86400.0
+        + F.extract(F.lit("HOUR"), d).cast("double") * 3600.0
+        + F.extract(F.lit("MINUTE"), d).cast("double") * 60.0
+        + F.extract(F.lit("SECOND"), d).cast("double")
+    )
+
+
 def days_between(start: str | Column, end: str | Column) -> Column:
-    """Fractional days from ``start`` to ``end``; exact for zone-less
-    timestamps (no daylight-saving shifts)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(86400.0 * 1e6)
+    """Fractional days from ``start`` to ``end`` (zone-less timestamps)."""
+    return seconds_between(start, end) / F.lit(86400.0)
