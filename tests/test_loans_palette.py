@@ -85,3 +85,34 @@ def test_global_palette_shares(spark, sf001):
     rows = palette.global_palette(spark, sf001).collect()
     assert len(rows) == 16 and abs(sum(r.share for r in rows) - 1) < 1e-9
     assert sum(r.pixels for r in rows) == palette.opaque_pixels(spark, sf001).count()
+
+
+def test_k_nearest_matches_brute_force(spark):
+    import random
+
+    from runcast.operators.neighbours import k_nearest
+
+    rnd = random.Random(5)
+    pts = [(i, [rnd.gauss(0, 1) for _ in range(3)]) for i in range(120)]
+    pts += [(200, [9.0, 9.0, 9.0])]  # a far outlier needs several rounds
+    df = spark.createDataFrame(pts, "id long, v array<double>")
+    got = {(r.id, r.rank): r.neighbour for r in k_nearest(df, "id", "v", 5).collect()}
+    for i, v in pts:
+        d = sorted((sum((a - b) ** 2 for a, b in zip(v, w)), j) for j, w in pts if j != i)[:5]
+        assert [got[(i, r)] for r in range(1, 6)] == [j for _, j in d]
+
+
+def test_smote_rows_lie_between_source_and_neighbour(spark, sf001):
+    out = loans.smote_minority(spark, sf001)
+    acc = {r.account_id: r for r in loans.accounts(spark, sf001).collect()}
+    rows = out.collect()
+    assert rows
+    for r in rows:
+        x, n = acc[r.source_account], acc[r.neighbour_account]
+        for c, v in zip(loans.SMOTE_FEATURES, r.features):
+            lo, hi = sorted((x[c], n[c]))
+            assert lo - 1e-9 <= v <= hi + 1e-9
+    per = {}
+    for r in rows:
+        per[r.source_account] = per.get(r.source_account, 0) + 1
+    assert set(per.values()) == {4}
