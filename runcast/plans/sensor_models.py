@@ -216,8 +216,16 @@ def boosted_classes(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- validation
 
 def unit_folds(rows: DataFrame, folds: int = 5, seed: int = 29) -> DataFrame:
-    """Fold by unit (a hash of the unit id), so a unit never spans folds."""
-    return rows.withColumn("fold", (F.abs(F.xxhash64("unit", F.lit(seed))) % folds).cast("int"))
+    """Stratified folds by unit: within each class, units are dealt to
+    folds round-robin in a hashed order, so a unit never spans folds and
+    every class with at least ``folds`` units appears in every fold.  The
+    dealing window runs over one row per unit, not over sensor rows."""
+    from pyspark.sql import Window
+
+    units = rows.select("unit", "label").distinct()
+    order = Window.partitionBy("label").orderBy(F.xxhash64("unit", F.lit(seed)), "unit")
+    dealt = units.withColumn("fold", ((F.row_number().over(order) - 1) % folds).cast("int"))
+    return rows.join(dealt.select("unit", "fold"), "unit")
 
 
 def kappa_accuracy(pred: DataFrame) -> DataFrame:
@@ -526,3 +534,51 @@ r AS (SELECT label, CAST(ROW_NUMBER() OVER (ORDER BY label IS NULL, SUM(units) D
 SELECT c.cluster, c.label, c.units, {_share3_sql('c.units', 't.total')} AS ratio, r.label_rank
 FROM c JOIN t ON c.cluster = t.cluster JOIN r ON c.label IS NOT DISTINCT FROM r.label
 """
+
+
+# ---------------------------------------------------------------- tuning
+
+def unit_log_loss(rows: DataFrame, truth: DataFrame) -> float:
+    """Mean over units of -ln(max(p_true, 1e-15)), with unit probabilities
+    the normalised mean of per-row probabilities."""
+    probs = unit_mean_normalised(rows)
+    joined = truth.join(probs, (truth["unit"] == probs["unit"]) & (truth["label"] == probs["label"]), "left")
+    loss = -F.log(F.greatest(F.coalesce(probs["prob"], F.lit(0.0)), F.lit(1e-15)))
+    return joined.agg(F.avg(loss)).head()[0]
+
+
+def tune_boosting(spark: SparkSession, root: str, depths=(3, 5, 7), steps=(0.05, 0.1, 0.3),
+                  folds: int = 5, rounds: int = 10) -> DataFrame:
+    """Boosting depth and step size chosen by unit-fold cross-validated
+    multiclass log loss.  The 9 x 5 (setting, fold) fits are independent
+    and run concurrently."""
+    data = SensorData(spark, root)
+    train = cut_lineage(unit_folds(data.trainable(), folds))
+    classes = classes_of(train)
+
+    def one(task):
+        depth, step, k = task
+        fit_rows = train.where(F.col("fold") != k)
+        held = train.where(F.col("fold") == k)
+        truth = held.select("unit", "label").distinct()
+        if truth.limit(1).count() == 0:
+            return depth, step, None
+        present = classes_of(fit_rows)
+        rows = one_vs_rest_boosted(
+            fit_rows.drop("fold"), held.select("unit", "time", "features"), present,
+            depth=depth, step=step, rounds=rounds, parallelism=1,
+        )
+        return depth, step, unit_log_loss(rows, truth)
+
+    tasks = [(d, s, k) for d in depths for s in steps for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        results = list(pool.map(one, tasks))
+    table = []
+    for d in depths:
+        for s in steps:
+            losses = [r[2] for r in results if r[0] == d and r[1] == s and r[2] is not None]
+            table.append((int(d), float(s), sum(losses) / len(losses) if losses else None))
+    ranked = sorted([t for t in table if t[2] is not None], key=lambda t: (t[2], t[0], t[1]))
+    best = ranked[0][:2] if ranked else None
+    out = [(d, s, loss, (d, s) == best) for d, s, loss in table]
+    return spark.createDataFrame(out, "max_depth int, step_size double, log_loss double, best boolean")

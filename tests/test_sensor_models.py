@@ -78,3 +78,21 @@ def test_cross_validation_has_one_best(spark, sf001):
     rows = sm.forest_cross_validation(spark, sf001).collect()
     assert sum(r.best for r in rows) == 1
     assert all(0 <= r.accuracy <= 1 and r.kappa <= 1 for r in rows)
+
+
+def test_tune_boosting_grid(spark, sf001):
+    rows = sm.tune_boosting(spark, sf001).collect()
+    assert len(rows) == 9 and sum(r.best for r in rows) == 1
+    assert all(r.log_loss >= 0 for r in rows)
+    best = [r for r in rows if r.best][0]
+    assert best.log_loss == min(r.log_loss for r in rows)
+
+
+def test_unit_folds_keep_units_whole_and_spread_classes(spark, sf001):
+    folded = sm.unit_folds(sm.SensorData(spark, sf001).trainable(), 5)
+    per_unit = folded.groupBy("unit").agg(F.countDistinct("fold").alias("n")).collect()
+    assert all(r.n == 1 for r in per_unit)
+    spread = folded.select("label", "unit", "fold").distinct().groupBy("label").agg(
+        F.countDistinct("fold").alias("f"), F.countDistinct("unit").alias("u")
+    ).collect()
+    assert all(r.f == min(r.u, 5) for r in spread)
