@@ -195,7 +195,7 @@ def two_way_calibration(spark: SparkSession, root: str, classes: int = N_CLASSES
 
 def calibration_scoreboard(spark: SparkSession, root: str) -> DataFrame:
     """Multiclass log loss of each model, the blend and each calibration."""
-    raw = class_scores(spark, root)
+    raw = class_scores(spark, root).dropDuplicates(["model", "id", "label"])
     variants = [
         raw.where(F.col("model") == m).select(F.lit(m).alias("variant"), "id", "label", "prob")
         for m in MODELS
@@ -354,3 +354,36 @@ SELECT b.singleton, b.ids, b.q1, b.median, b.q3,
 FROM box b JOIN ids i ON b.singleton = i.singleton
 GROUP BY b.singleton, b.ids, b.q1, b.median, b.q3
 """
+
+
+def _sharpened_cte(name: str, chosen: str) -> str:
+    return f"""{name} AS (
+  SELECT id, label,
+         CASE WHEN id IN (SELECT DISTINCT id FROM t WHERE is_top AND label IN ({chosen}))
+              THEN 0.5 * prob + 0.5 * CASE WHEN is_top THEN 1 ELSE 0 END ELSE prob END AS prob
+  FROM t
+)"""
+
+
+CALIBRATION_SCOREBOARD_SQL = f"""
+WITH {_BLEND_SQL},
+{_sharpened_cte("singleton", _SINGLETONS_SQL)},
+{_sharpened_cte("support", "SELECT true_label FROM validation_outcomes GROUP BY true_label HAVING COUNT(*) = 4")},
+{_sharpened_cte("reliable", "SELECT true_label FROM validation_outcomes GROUP BY true_label "
+                "HAVING COUNT(*) IN (3, 4) AND COUNT(*) = COUNT(pred) AND AVG(pred) = 1")},
+v AS (
+  SELECT model AS variant, id, label, COALESCE(prob, 0) AS prob
+  FROM (SELECT DISTINCT ON (model, id, label) * FROM class_scores)
+  UNION ALL SELECT 'soft_vote', id, label, prob FROM s
+  UNION ALL SELECT 'singleton', id, label, prob FROM singleton
+  UNION ALL SELECT 'support', id, label, prob FROM support
+  UNION ALL SELECT 'reliable', id, label, prob FROM reliable
+),
+per AS (
+  SELECT v.variant, v.id, SUM(v.prob) AS total, SUM(CASE WHEN v.label = u.label THEN v.prob END) AS hit
+  FROM v JOIN unit_labels u ON v.id = u.id GROUP BY v.variant, v.id
+)
+SELECT variant, COUNT(*) AS ids,
+       AVG(-ln(greatest(CASE WHEN total > 0 THEN COALESCE(hit, 0) / total ELSE 1.0 / 198 END, 1e-15))) AS log_loss
+FROM per GROUP BY variant
+"""

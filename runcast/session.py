@@ -44,8 +44,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a
     DataFrame that reads it back, so that recomputation after a lost executor
     starts from here rather than from the raw tables."""
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first so that writing the checkpoint does not compute the
+    # plan a second time.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def small_values(df: DataFrame, column: str, limit: int = 100_000) -> list:

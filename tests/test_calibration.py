@@ -14,6 +14,7 @@ CASES = [
     (cal.singleton_flatten, cal.SINGLETON_FLATTEN_SQL),
     (cal.two_way_calibration, cal.TWO_WAY_CALIBRATION_SQL),
     (cal.top_label_confidence, cal.TOP_LABEL_CONFIDENCE_SQL),
+    (cal.calibration_scoreboard, cal.CALIBRATION_SCOREBOARD_SQL),
 ]
 
 
