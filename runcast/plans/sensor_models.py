@@ -50,7 +50,8 @@ class SensorData:
         self.names = [c for c in self.kept if c not in redundant]
         self.wide = wide
         self.frame = wide.select(
-            "type", "unit", "time", F.array(*[F.col(c).cast("double") for c in self.names]).alias("features")
+            "type", "unit", "time",
+            F.array(*[F.col(c).cast("double") for c in self.names]).cast("array<double>").alias("features"),
         )
         self.labels = read_table(spark, root, "unit_labels")
 
@@ -114,9 +115,24 @@ def constant_scores(test: DataFrame, classes: list[int]) -> DataFrame:
     return test.select("unit", "time", F.lit(int(classes[0])).alias("label"), F.lit(1.0).alias("p"))
 
 
+def has_features(rows: DataFrame) -> bool:
+    """False when cleaning kept no sensor, so there is nothing to split on."""
+    return bool(rows.select(F.max(F.size("features"))).head()[0] or 0)
+
+
+def prior_scores(train: DataFrame, test: DataFrame, classes: list[int]) -> DataFrame:
+    """Without features, every row gets the training class frequencies."""
+    total = train.count()
+    freq = train.groupBy("label").agg((F.count("*") / F.lit(float(total))).alias("p"))
+    rows = test.select("unit", "time", F.explode(F.array(*[F.lit(int(c)) for c in classes])).alias("label"))
+    return rows.join(freq, "label", "left").select("unit", "time", "label", F.coalesce("p", F.lit(0.0)).alias("p"))
+
+
 def fit_score_forest(train: DataFrame, test: DataFrame, classes: list[int], **kw) -> tuple[DataFrame, object]:
     if len(classes) < 2:
         return constant_scores(test, classes), None
+    if not has_features(train):
+        return prior_scores(train, test, classes), None
     model = forest(**kw).fit(indexed(train, classes))
     return per_class(model.transform(vectors(test)), classes), model
 
@@ -178,6 +194,8 @@ def one_vs_rest_boosted(train: DataFrame, test: DataFrame, classes: list[int], d
 
     if len(classes) < 2:
         return constant_scores(test, classes)
+    if not has_features(train):
+        return prior_scores(train, test, classes)
     train = indexed(train, classes)
     test = vectors(test)
 
@@ -250,6 +268,8 @@ def forest_cross_validation(spark: SparkSession, root: str, folds: int = 5) -> D
     train = data.trainable()
     classes = classes_of(train)
     p = len(data.names)
+    if p == 0 or len(classes) < 2:
+        return spark.createDataFrame([], "features_per_split int, accuracy double, kappa double, best boolean")
     candidates = sorted({min(2, p), (2 + p) // 2, p})
     rows = cut_lineage(unit_folds(indexed(train, classes), folds))
 
@@ -323,7 +343,9 @@ def cluster_units(traj: DataFrame, max_k: int = 100, seed: int = 7, restarts: in
     n = vec.count()
     if n == 0:
         return vec.select("type", "unit", F.lit(None).cast("int").alias("cluster")).limit(0)
-    k = min(max_k, n)
+    # Identical trajectories cannot seed separate clusters; k never exceeds
+    # the number of distinct trajectories (cluster numbers stay within 1..k).
+    k = min(max_k, n, vec.select("trajectory").distinct().count())
     if k < 2:
         return vec.select("type", "unit", F.lit(1).alias("cluster"))
     best = None

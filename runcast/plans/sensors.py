@@ -139,6 +139,10 @@ def clean_panel_wide(df: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def to_long(wide: DataFrame, columns: list[str]) -> DataFrame:
+    if not columns:
+        return wide.sparkSession.createDataFrame(
+            [], "type string, unit bigint, time bigint, sensor string, value double"
+        )
     return wide.select(
         *KEYS,
         F.explode(
@@ -167,6 +171,8 @@ def correlated_columns(wide: DataFrame, columns: list[str], threshold: float = 1
 
     spark = wide.sparkSession
     columns = sorted(columns)
+    if not columns:
+        return spark.createDataFrame([], "sensor string, redundant boolean, duplicate_of string")
     vec = VectorAssembler(inputCols=columns, outputCol="v").transform(wide.select(*columns))
     matrix = Correlation.corr(vec, "v", "pearson").head()[0].toArray()
     redundant: dict[str, str | None] = {}
@@ -193,7 +199,10 @@ def drop_correlated_sensors(spark: SparkSession, root: str) -> DataFrame:
 def standardized_vectors(wide: DataFrame, columns: list[str]) -> DataFrame:
     """``(type, unit, time, z)``: each sensor standardized over all rows by
     its mean and sample standard deviation.  The per-sensor statistics are
-    one row per column and come back to the driver as literals."""
+    one row per column and come back to the driver as literals.  With no
+    kept sensor the vectors are empty and every step distance is 0."""
+    if not columns:
+        return wide.select(*KEYS, F.array().cast("array<double>").alias("z"))
     stats = wide.agg(
         *[F.avg(c).alias(f"m_{c}") for c in columns],
         *[F.stddev_samp(c).alias(f"s_{c}") for c in columns],
