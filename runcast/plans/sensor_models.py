@@ -188,7 +188,8 @@ def one_vs_rest_boosted(train: DataFrame, test: DataFrame, classes: list[int], d
                         rounds: int = 20, parallelism: int = 8) -> DataFrame:
     """Per-row class probabilities from one boosted binary model per class,
     normalised across classes.  The per-class fits are independent and run
-    concurrently."""
+    concurrently; scoring applies every class model in one pass over the
+    test rows and normalises within the row, so it needs no shuffle."""
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import vector_to_array
 
@@ -197,26 +198,31 @@ def one_vs_rest_boosted(train: DataFrame, test: DataFrame, classes: list[int], d
     if not has_features(train):
         return prior_scores(train, test, classes)
     train = indexed(train, classes)
-    test = vectors(test)
 
-    def one(i: int) -> DataFrame:
+    def one(i: int):
         data = train.withColumn("bin", (F.col("idx") == float(i)).cast("double"))
-        model = GBTClassifier(
+        return GBTClassifier(
             labelCol="bin", featuresCol="vec", maxIter=rounds, maxDepth=depth, stepSize=step, seed=SEED + i
         ).fit(data)
-        return model.transform(test).select(
-            "unit", "time", F.lit(int(classes[i])).alias("label"), vector_to_array("probability")[1].alias("p")
-        )
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(classes)))) as pool:
-        parts = list(pool.map(one, range(len(classes))))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    from pyspark.sql import Window
-
-    total = F.sum("p").over(Window.partitionBy("unit", "time"))
-    return rows.withColumn("p", F.when(total > 0, F.col("p") / total).otherwise(F.lit(1.0 / len(classes))))
+        models = list(pool.map(one, range(len(classes))))
+    scored = vectors(test)
+    for i, model in enumerate(models):
+        model.setProbabilityCol(f"_prob{i}").setRawPredictionCol(f"_raw{i}").setPredictionCol(f"_pred{i}")
+        scored = model.transform(scored).withColumn(f"_p{i}", vector_to_array(f"_prob{i}")[1]).drop(
+            f"_prob{i}", f"_raw{i}", f"_pred{i}"
+        )
+    probs = F.array(*[F.col(f"_p{i}") for i in range(len(classes))])
+    total = F.aggregate(probs, F.lit(0.0), lambda acc, x: acc + x)
+    uniform = F.lit(1.0 / len(classes))
+    lits = F.array(*[F.lit(int(c)) for c in classes])
+    return scored.select(
+        "unit", "time", F.posexplode(probs).alias("pos", "raw"), total.alias("total")
+    ).select(
+        "unit", "time", F.element_at(lits, F.col("pos") + 1).alias("label"),
+        F.when(F.col("total") > 0, F.col("raw") / F.col("total")).otherwise(uniform).alias("p"),
+    )
 
 
 def boosted(data: SensorData) -> DataFrame:

@@ -13,25 +13,25 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runcast.sources.sinks import write_table
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
         # A single-machine session has no shared storage to name; its own
         # temporary folder is the shared folder.
         import tempfile
 
         root = tempfile.mkdtemp(prefix="runcast-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder every "
             "executor can reach before running jobs that write intermediates"
         )
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -41,19 +41,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a
-    DataFrame that reads it back, so that recomputation after a lost executor
-    starts from here rather than from the raw tables."""
-    from pyspark import StorageLevel
-
-    checkpoint_root(df.sparkSession)
-    # Persist first so that writing the checkpoint does not compute the
-    # plan a second time.
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    """Materialise ``df`` as a Parquet table in a fresh folder under the
+    shared checkpoint folder and return a DataFrame that reads it back.
+
+    Recomputation after a lost executor starts from the table rather than
+    from the raw inputs, and the read-back is split by bytes
+    (``spark.sql.files.maxPartitionBytes``), so a small intermediate becomes
+    a few tasks and a large one stays spread over the cluster."""
+    return write_table(df, run_folder(df.sparkSession, "stage"))
 
 
 def small_values(df: DataFrame, column: str, limit: int = 100_000) -> list:
