@@ -1,12 +1,19 @@
 """Exact k nearest neighbours (Euclidean) within one table of points,
 by grid blocking with verification.
 
-Points are bucketed into square cells of width w on two coordinates; each
-point is compared only with points in its own and the eight surrounding
-cells.  Any point outside that block is more than w away, so a point whose
-k-th nearest candidate lies within w has its exact k nearest neighbours.
-The other points go to the next round with w doubled.  Work per round grows
-with the points per block, never with all pairs of the table.
+Copies collapse first: points with the same vector become one distinct
+point that carries its ``k + 1`` smallest keys.  The keys are picked with a
+limited window, which Spark applies per map partition before the shuffle,
+so a vector held by a third of all points moves only ``k + 1`` rows per
+partition and never becomes a group of all-pairs comparisons.
+
+Distinct points are bucketed into square cells of width w on two
+coordinates; each is compared only with distinct points in its own and the
+eight surrounding cells.  Any point outside that block is more than w away,
+so a point whose (k+1)-th nearest candidate key lies within w has its exact
+nearest keys.  The other points go to the next round with w doubled.  Each
+original point then takes its vector's list without itself.  Work per round
+grows with the distinct points per block, never with all pairs of the table.
 """
 
 from __future__ import annotations
@@ -27,32 +34,50 @@ def k_nearest(points: DataFrame, key: str, vec: str, k: int, width: float = 0.5,
     pts = cut_lineage(points.select(key, vec))
     total = pts.count()
     want = min(k, max(total - 1, 0))
-    open_pts = pts
+    schema = f"{key} {dict(pts.dtypes)[key]}, neighbour {dict(pts.dtypes)[key]}, rank int, distance double"
+    if want == 0:
+        return pts.sparkSession.createDataFrame([], schema)
+    keep = want + 1
+    first = F.row_number().over(Window.partitionBy(vec).orderBy(key))
+    distinct = cut_lineage(
+        pts.withColumn("r", first).where(F.col("r") <= keep)
+        .groupBy(vec).agg(F.array_sort(F.collect_list(key)).alias("keys"))
+        .withColumn("pid", F.col("keys")[0])
+    )
+    open_pts = distinct.select("pid", vec)
     found = []
     offsets = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
     w = width
     for _ in range(rounds):
-        if want == 0:
-            break
         cell_i = F.floor(F.col(vec)[0] / F.lit(w)).cast("long")
         cell_j = F.floor(F.col(vec)[1] / F.lit(w)).cast("long")
-        everyone = pts.select(F.col(key).alias("nb"), F.col(vec).alias("nb_vec"), cell_i.alias("ci"), cell_j.alias("cj"))
-        probes = open_pts.select(key, vec, cell_i.alias("i0"), cell_j.alias("j0"), F.explode(offsets).alias("o")).select(
-            key, vec, (F.col("i0") + F.col("o.di")).alias("ci"), (F.col("j0") + F.col("o.dj")).alias("cj")
+        everyone = distinct.select(F.col(vec).alias("nb_vec"), "keys", cell_i.alias("ci"), cell_j.alias("cj"))
+        probes = open_pts.select("pid", vec, cell_i.alias("i0"), cell_j.alias("j0"), F.explode(offsets).alias("o")).select(
+            "pid", vec, (F.col("i0") + F.col("o.di")).alias("ci"), (F.col("j0") + F.col("o.dj")).alias("cj")
+        )
+        cand = probes.join(everyone, ["ci", "cj"]).select(
+            "pid", F.sqrt(_sq_dist(vec, "nb_vec")).alias("distance"), F.explode("keys").alias("nb")
         )
-        cand = probes.join(everyone, ["ci", "cj"]).where(F.col(key) != F.col("nb"))
-        cand = cand.select(key, "nb", F.sqrt(_sq_dist(vec, "nb_vec")).alias("distance"))
-        rank = F.row_number().over(Window.partitionBy(key).orderBy("distance", "nb"))
-        best = cut_lineage(cand.withColumn("rank", rank).where(F.col("rank") <= want))
-        ok = best.groupBy(key).agg(F.count("*").alias("n"), F.max("distance").alias("reach")).where(
-            (F.col("n") >= want) & (F.col("reach") <= w)
-        ).select(key)
-        found.append(best.join(ok, key, "left_semi"))
-        open_pts = cut_lineage(open_pts.join(ok, key, "left_anti"))
+        rank = F.row_number().over(Window.partitionBy("pid").orderBy("distance", "nb"))
+        best = cut_lineage(cand.withColumn("rank", rank).where(F.col("rank") <= keep))
+        ok = best.groupBy("pid").agg(F.count("*").alias("n"), F.max("distance").alias("reach")).where(
+            (F.col("n") >= keep) & (F.col("reach") <= w)
+        ).select("pid")
+        found.append(best.join(ok, "pid", "left_semi"))
+        open_pts = cut_lineage(open_pts.join(ok, "pid", "left_anti"))
         if open_pts.limit(1).count() == 0:
             break
         w *= 2
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
-    return out.select(key, F.col("nb").alias("neighbour"), F.col("rank").cast("int"), "distance")
+    # At most k + 1 entries per distinct point, sorted by distance then key.
+    lists = out.groupBy("pid").agg(F.array_sort(F.collect_list(F.struct("distance", "nb"))).alias("near"))
+    by_vec = distinct.select(vec, "pid").join(lists, "pid").select(vec, "near")
+    mine = pts.join(by_vec, vec).select(
+        key, F.slice(F.filter("near", lambda e: e["nb"] != F.col(key)), 1, want).alias("near")
+    )
+    return mine.select(key, F.posexplode("near").alias("pos", "e")).select(
+        key, F.col("e.nb").alias("neighbour"), (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col("e.distance").alias("distance"),
+    )

@@ -102,6 +102,34 @@ def test_k_nearest_matches_brute_force(spark):
         assert [got[(i, r)] for r in range(1, 6)] == [j for _, j in d]
 
 
+def test_k_nearest_with_many_copies_matches_brute_force(spark):
+    import random
+
+    from runcast.operators.neighbours import k_nearest
+
+    rnd = random.Random(7)
+    pts = [(i, [0.5, -0.25, 1.0]) for i in range(60)]  # one vector held by most points
+    pts += [(100 + i, [1.0, 1.0, 1.0]) for i in range(3)]  # a copy group smaller than k
+    pts += [(200 + i, [rnd.gauss(0, 1) for _ in range(3)]) for i in range(30)]
+    rnd.shuffle(pts)
+    df = spark.createDataFrame(pts, "id long, v array<double>")
+    got = {}
+    for r in k_nearest(df, "id", "v", 5).collect():
+        got.setdefault(r.id, {})[r.rank] = r.neighbour
+    for i, v in pts:
+        d = sorted((sum((a - b) ** 2 for a, b in zip(v, w)), j) for j, w in pts if j != i)[:5]
+        assert [got[i][r] for r in range(1, 6)] == [j for _, j in d]
+
+
+def test_k_nearest_tiny_tables(spark):
+    from runcast.operators.neighbours import k_nearest
+
+    one = spark.createDataFrame([(1, [0.0, 0.0])], "id long, v array<double>")
+    assert k_nearest(one, "id", "v", 5).count() == 0
+    two = spark.createDataFrame([(1, [0.0, 0.0]), (2, [0.0, 0.0])], "id long, v array<double>")
+    assert sorted((r.id, r.neighbour, r.rank) for r in k_nearest(two, "id", "v", 5).collect()) == [(1, 2, 1), (2, 1, 1)]
+
+
 def test_smote_rows_lie_between_source_and_neighbour(spark, sf001):
     out = loans.smote_minority(spark, sf001)
     acc = {r.account_id: r for r in loans.accounts(spark, sf001).collect()}
