@@ -28,7 +28,8 @@ from runcast.operators.scores import (
     soft_vote,
     with_top,
 )
-from runcast.session import run_folder, small_values
+from runcast.operators.quantiles import exact_quantiles
+from runcast.session import cut_lineage, run_folder, small_values
 from runcast.sources.sinks import write_wide_csv
 from runcast.sources.tables import read_table
 
@@ -219,12 +220,10 @@ def top_label_confidence(spark: SparkSession, root: str) -> DataFrame:
     labels = singleton_labels(read_table(spark, root, "unit_labels"))
     scored = select_ids(with_top(blended(spark, root)), labels)
     tops = scored.groupBy("id").agg(F.max("top_prob").alias("top"), F.max("selected").alias("singleton"))
-    box = tops.groupBy("singleton").agg(
-        F.count("*").cast("bigint").alias("ids"),
-        F.percentile("top", 0.25).alias("q1"),
-        F.percentile("top", 0.5).alias("median"),
-        F.percentile("top", 0.75).alias("q3"),
-    )
+    tops = cut_lineage(tops)
+    counts = tops.groupBy("singleton").agg(F.count("*").cast("bigint").alias("ids"))
+    quartiles = exact_quantiles(tops, "singleton", "top", "id", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    box = counts.join(quartiles, "singleton", "left")
     iqr = F.col("q3") - F.col("q1")
     fenced = tops.join(box, "singleton").withColumn(
         "inside", (F.col("top") >= F.col("q1") - 1.5 * iqr) & (F.col("top") <= F.col("q3") + 1.5 * iqr)

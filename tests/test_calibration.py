@@ -49,3 +49,24 @@ def test_calibration_scoreboard_laws(spark, sf001):
     }
     for r in rows:
         assert 0 <= r.log_loss <= 34.54 + 1e-9
+
+
+def test_exact_quantiles_match_linear_interpolation(spark):
+    import random
+
+    import numpy as np
+
+    from runcast.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(3)
+    rows = [("one", 1, 0.4), ("two", 2, 0.1), ("two", 3, 0.9), ("two", 4, None)]
+    rows += [("hot", 10 + i, 0.75) for i in range(300)]  # one value repeated by most rows
+    rows += [("hot", 400 + i, rnd.random()) for i in range(201)]
+    df = spark.createDataFrame(rows, "g string, id long, v double")
+    fr = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p9": 0.9}
+    got = {r.g: r for r in exact_quantiles(df, "g", "v", "id", fr, partitions=7).collect()}
+    assert set(got) == {"one", "two", "hot"}
+    for g in got:
+        vals = [v for gg, _, v in rows if gg == g and v is not None]
+        for name, f in fr.items():
+            assert abs(got[g][name] - float(np.percentile(vals, 100 * f))) < 1e-12
