@@ -164,28 +164,39 @@ def image_means(px: DataFrame) -> DataFrame:
 
 
 def color_barcode(spark: SparkSession, root: str) -> DataFrame:
-    """Per source, the images' mean colours joined in release-date order.
-
-    The barcode is one string per source, so each source's codes are
-    gathered in one task; they are sorted there by (release, image)."""
+    """Per source, the images' mean colours joined in release-date order
+    (undated last, ties by image).
+
+    A range-partitioned shuffle on (source, undated, release, image) puts
+    contiguous runs of a source in each partition; each run is joined into
+    one piece there, and a source's pieces are joined in partition order.
+    A source holding a third of all images is spread over many tasks; only
+    the finished barcode, which is the output row itself, is in one place."""
     means = image_means(opaque_pixels(spark, root))
     frames = read_table(spark, root, "frames").select("image_id", "source", "released")
-    rows = means.join(frames, "image_id")
-    per = rows.groupBy("source").agg(
-        F.count("*").cast("bigint").alias("images"),
-        F.min("released").alias("first_release"),
-        F.max("released").alias("last_release"),
-        F.sort_array(
-            F.collect_list(
-                F.struct(
-                    F.col("released").isNull().alias("undated"), "released", "image_id", "hex"
-                )
-            )
-        ).alias("codes"),
+    rows = means.join(frames, "image_id").select(
+        "source", F.col("released").isNull().alias("undated"), "released", "image_id", "hex"
+    )
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = rows.repartitionByRange(parts, "source", "undated", "released", "image_id").withColumn(
+        "pid", F.spark_partition_id()
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("undated", "released", "image_id", "hex")))
+    pieces = placed.groupBy("source", "pid").agg(
+        F.count("*").alias("n"),
+        F.min("released").alias("lo"),
+        F.max("released").alias("hi"),
+        F.array_join(F.transform(in_order, lambda s: s["hex"]), "").alias("piece"),
+    )
+    per = pieces.groupBy("source").agg(
+        F.sum("n").cast("bigint").alias("images"),
+        F.min("lo").alias("first_release"),
+        F.max("hi").alias("last_release"),
+        F.sort_array(F.collect_list(F.struct("pid", "piece"))).alias("pieces"),
     )
     return per.select(
         "source", "images", "first_release", "last_release",
-        F.array_join(F.transform("codes", lambda s: s["hex"]), "").alias("barcode"),
+        F.array_join(F.transform("pieces", lambda s: s["piece"]), "").alias("barcode"),
     )
 
 
