@@ -599,7 +599,10 @@ def tune_boosting(spark: SparkSession, root: str, depths=(3, 5, 7), steps=(0.05,
         return depth, step, unit_log_loss(rows, truth)
 
     tasks = [(d, s, k) for d in depths for s in steps for k in range(folds)]
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    # Each fit is a chain of small jobs; running more of them side by side
+    # than there are cores keeps the cluster busy while the driver plans.
+    workers = min(len(tasks), max(8, 2 * spark.sparkContext.defaultParallelism))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
         results = list(pool.map(one, tasks))
     table = []
     for d in depths:
