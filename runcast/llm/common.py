@@ -37,3 +37,25 @@ def crc_remainder(doc_id: Column | str, parts: int) -> Column:
     ``parts``. A document without an id falls in no fold (null)."""
     doc_id = F.col(doc_id) if isinstance(doc_id, str) else doc_id
     return F.crc32(doc_id.cast("string").cast("binary")) % parts
+
+
+def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-cased code points of all texts of an array on end, and the
+    offsets at which each text starts (one more than texts). Null texts are
+    empty ones."""
+    lower = [(t or "").lower() for t in texts.to_pylist()]
+    offsets = np.cumsum([0, *map(len, lower)])
+    return np.frombuffer("".join(lower).encode("utf-32-le", "replace"), "<u4"), offsets
+
+
+def ngram_hashes(codes: np.ndarray, sizes: tuple[int, ...]):
+    """For each n of ``sizes`` (rising), n and the 32-bit hash of the n
+    codes that start at each position with n codes left."""
+    code_hash = codes * np.uint32(0x9E3779B1)
+    code_hash ^= code_hash >> np.uint32(15)
+    rolled, n = code_hash, 1
+    for size in sizes:
+        while n < size:
+            rolled = rolled[:-1] * np.uint32(0x85EBCA6B) + code_hash[n:]
+            n += 1
+        yield size, rolled ^ (rolled >> np.uint32(16))
