@@ -6,6 +6,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,3 +60,15 @@ def ngram_hashes(codes: np.ndarray, sizes: tuple[int, ...]):
             rolled = rolled[:-1] * np.uint32(0x85EBCA6B) + code_hash[n:]
             n += 1
         yield size, rolled ^ (rolled >> np.uint32(16))
+
+
+def portions(texts: pa.Array, size: int = 1_000_000):
+    """Slices of an array of texts of about ``size`` bytes, so that what is
+    computed for each character takes bounded memory; a longer text is a
+    slice by itself."""
+    ends, start = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)), 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield texts.slice(start, stop - start)
+        start = stop
