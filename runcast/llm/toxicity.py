@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runcast.llm.common import characters, crc_remainder, ngram_hashes
+from runcast.llm.common import characters, crc_remainder, ngram_hashes, portions
 from runcast.session import cut_lineage
 from runcast.sources.tables import read_table
 
@@ -58,10 +58,12 @@ def _occurrences(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = batch["toxic"].to_numpy(zero_copy_only=False).astype(bool)
-        for at in range(0, batch.num_rows, 250):
-            text, bucket = _occurrences(batch["text"].slice(at, 250))
+        at = 0
+        for texts in portions(batch["text"]):
+            text, bucket = _occurrences(texts)
             found, place = np.unique(bucket, return_inverse=True)
-            positive = np.bincount(place, toxic[at : at + 250][text], len(found)).astype(np.int64)
+            positive = np.bincount(place, toxic[at + text], len(found)).astype(np.int64)
+            at += len(texts)
             total = np.bincount(place, minlength=len(found))
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(positive), pa.array(total - positive)], ["bucket", "positive", "negative"])
 
@@ -93,10 +95,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     buckets, ratios = np.array([b for b, _ in best]), np.array([r for _, r in best])
 
     def scaled(texts: pa.Array) -> pa.Array:
-        x = np.zeros((len(texts), len(buckets)))
-        text, bucket = _occurrences(texts, np.isin(np.arange(BUCKETS), buckets))
-        place = np.searchsorted(buckets, bucket)
-        x[text, place] = ratios[place]
+        x, at = np.zeros((len(texts), len(buckets))), 0
+        wanted = np.isin(np.arange(BUCKETS), buckets)
+        for part in portions(texts):
+            text, bucket = _occurrences(part, wanted)
+            place = np.searchsorted(buckets, bucket)
+            x[at + text, place] = ratios[place]
+            at += len(part)
         return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * len(buckets)), pa.array(x.ravel()))
 
     features = F.arrow_udf(scaled, "array<double>", F.ArrowUDFType.SCALAR)
@@ -114,10 +119,12 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
         weights = np.zeros(BUCKETS)
         weights[model.buckets] = model.weights
         wanted = weights != 0
-        for texts in batches:
-            text, bucket = _occurrences(texts, wanted)
-            odds = model.bias + np.bincount(text, weights[bucket], len(texts))
-            yield pa.array(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
+        for batch in batches:
+            odds = [np.empty(0)]
+            for texts in portions(batch):
+                text, bucket = _occurrences(texts, wanted)
+                odds.append(model.bias + np.bincount(text, weights[bucket], len(texts)))
+            yield pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(odds), -500, 500))))
 
     return F.arrow_udf(score, "double", F.ArrowUDFType.SCALAR_ITER).asNondeterministic()(text)
 
