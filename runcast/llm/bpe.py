@@ -7,28 +7,38 @@ backwards gives the tokens, appended bytes only extend it, and after an edit
 it stays valid up to the first changed byte.
 
 A token may follow another if merging the bytes of both together gives just
-these two; a sequence in which this holds for all neighbours is the encoding
+these two, that is, if no merge crosses their border; a sequence in which this holds for all neighbours is the encoding
 of its bytes.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 import os
-from functools import lru_cache
+import re
+import struct
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runcast.llm.common import portions
 from runcast.sources.tables import read_table
 
 #: The pattern that splits a text into pieces, each encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces whose tokens a task remembers.
-CACHED_PIECES = 300_000
+#: Words whose tokens a task remembers, and pairs of tokens that it has tried.
+CACHED_WORDS, CACHED_PAIRS = 150_000, 1 << 18
+#: Bytes of text, or tokens, that a task turns over at a time.
+PORTION = 1_000_000
+#: A word with the blanks before it. No piece goes past such a word's end,
+#: unless white space other than blanks follows (``OTHER_SPACE``).
+WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,19 +55,24 @@ class PrefixTable:
         self.append(data)
 
     def append(self, more: bytes) -> None:
-        start = len(self.data)
-        data = self.data = self.data + more
-        ranks, follows, lengths, last = self.codec.ranks, self.codec.follows, self.codec.lengths, self.last
-        for end in range(start + 1, len(data) + 1):
-            for size in lengths.get(data[max(0, end - 2) : end], (1,)):
-                if size > end:
-                    continue
-                token = ranks.get(data[end - size : end])
-                if token is not None and follows(last[end - size - 1] if size < end else None, token):
-                    last.append(token)
-                    break
-            else:
-                raise ValueError(f"no token for byte {data[end - 1]}")
+        """Add bytes. Of the tokens that end at a byte, the one that may follow
+        the last token before it is the last token there."""
+        start, codec = len(self.data), self.codec
+        self.data += more
+        self.last += [None] * len(more)
+        last, tried, follows = self.last, codec.tried, codec.follows
+        behind = max(0, start - codec.longest)  # a token may begin in the bytes before
+        for end, (size, token) in codec.finder.iter(self.data[behind:].decode("latin-1")):
+            end += behind
+            if end < start or last[end] is not None:
+                continue
+            if size > end:
+                last[end] = token
+                continue
+            before = last[end - size]
+            valid = tried.get(before << 32 | token)
+            if follows(before, token) if valid is None else valid:
+                last[end] = token
 
     def cut(self, size: int) -> None:
         """Keep the first ``size`` bytes."""
@@ -74,43 +89,92 @@ class PrefixTable:
 
 
 class Codec:
-    """Encodes and decodes by one table of ranks."""
+    """Encodes and decodes by one table of ranks. ``cuts``, found from the
+    ranks if not given, says after how many bytes the two tokens meet that
+    are merged into each token; a token that no merges lead to has none."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, cuts: dict[bytes, int] | None = None):
         self.ranks, self.bytes_of = ranks, {i: b for b, i in ranks.items()}
         self.split = regex.compile(pattern)
-        lengths: dict[bytes, set[int]] = {}  # of tokens, by their last two bytes
-        for token in ranks:
-            if len(token) > 1:
-                lengths.setdefault(token[-2:], {1}).add(len(token))
-        self.lengths = {k: tuple(sorted(v, reverse=True)) for k, v in lengths.items()}
-        self.follows = lru_cache(1 << 20)(self._follows)
-        self.pieces: dict[str, bytes] = {}
-
-    def merge(self, data: bytes) -> list[int]:
-        """BPE as defined: join the leftmost pair of lowest rank, again and
-        again. For short byte strings only."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks) + 256), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if parts[at] + parts[at + 1] not in self.ranks:
-                break
+        self.cuts = {t: cut for t in ranks if (cut := self._cut(t))} if cuts is None else cuts
+        self.longest = max(map(len, ranks))
+        self.finder = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            if len(token) == 1 or token in self.cuts:
+                self.finder.add_word(token.decode("latin-1"), (len(token), rank))
+        self.finder.make_automaton()
+        self.tried: dict[int, bool] = {}  # which tokens may follow which
+        self.edges: tuple[dict, dict] = {}, {}
+        self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _cut(self, token: bytes) -> int | None:
+        """Merge the bytes of a token by rank until two tokens are left."""
+        ranks, parts = self.ranks, [token[i : i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            rank, at = min((ranks.get(a + b, math.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == math.inf:
+                return None
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
-
-    def _follows(self, before: int | None, token: int) -> bool:
-        both = [token] if before is None else [before, token]
-        return self.merge(b"".join(map(self.bytes_of.__getitem__, both))) == both
+        return len(parts[0]) if len(parts) == 2 else None
+
+    def _edge(self, token: int, side: int) -> list[tuple[bytes, float]]:
+        """The tokens that stand at an end of a token (side 0: its start, 1:
+        its end) while it is merged from bytes, with the rank of the merge
+        that ends each one's time."""
+        if token in self.edges[side]:
+            return self.edges[side][token]
+        data, edge = self.bytes_of[token], [(self.bytes_of[token], math.inf)]
+        while len(data) > 1:
+            rank, cut = self.ranks[data], self.cuts[data]
+            data = data[cut:] if side else data[:cut]
+            edge.append((data, rank))
+        edge = self.edges[side][token] = edge[::-1]
+        return edge
+
+    def follows(self, before: int, token: int) -> bool:
+        if len(self.tried) > CACHED_PAIRS:
+            self.tried.clear()
+        valid = self.tried[before << 32 | token] = self._unbroken(before, token)
+        return valid
+
+    def _unbroken(self, before: int, token: int) -> bool:
+        """Whether no merge crosses the border between two tokens: one would
+        if it ranks below the merges that await the tokens at the border.
+        Of equal merges, the leftmost comes first."""
+        left, right, i, j = self._edge(before, 1), self._edge(token, 0), 0, 0
+        while True:
+            (a, a_ends), (b, b_ends) = left[i], right[j]
+            rank = self.ranks.get(a + b, math.inf)
+            if rank < a_ends and rank <= b_ends:
+                return rank == math.inf
+            if a_ends == b_ends == math.inf:
+                return True
+            if a_ends <= b_ends:
+                i += 1
+            else:
+                j += 1
 
     def _piece(self, piece: str) -> bytes:
-        tokens = self.pieces[piece] = np.array(PrefixTable(self, piece.encode()).tokens(), "<i4").tobytes()
+        data = piece.encode()
+        ids = [self.ranks[data]] if data in self.ranks else PrefixTable(self, data).tokens()
+        return struct.pack(f"<{len(ids)}i", *ids)
+
+    def _word(self, word: str) -> bytes:
+        tokens = self.older.get(word)
+        if tokens is None:
+            pieces = self.split.findall(word)
+            tokens = b"".join([self.words.get(p) or self._word(p) for p in pieces]) if len(pieces) > 1 else self._piece(word)
+        self.words[word] = tokens
         return tokens
 
     def encode(self, text: str) -> np.ndarray:
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
-        known, piece = self.pieces.get, self._piece
-        return np.frombuffer(b"".join([known(p) or piece(p) for p in self.split.findall(text)]), "<i4")
+        if OTHER_SPACE.search(text):
+            return np.frombuffer(b"".join(map(self._piece, self.split.findall(text))), "<i4")
+        if len(self.words) > CACHED_WORDS:  # those still in use come back from the older ones
+            self.words, self.older = {}, self.words
+        known, word = self.words.get, self._word
+        return np.frombuffer(b"".join([known(w) or word(w) for w in WORD.findall(text)]), "<i4")
 
     def decode(self, tokens) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, tokens))
@@ -164,9 +228,11 @@ def token_ids(text: Column | str, ranks: dict[bytes, int], pattern: str = SPLIT_
     """The token ids (array of int) of a text column, without special
     tokens; null and empty texts have none."""
 
+    cuts = Codec(ranks, pattern).cuts
+
     def encode(texts):
-        codec = Codec(ranks, pattern)
-        for batch in texts:
+        codec = Codec(ranks, pattern, cuts)
+        for batch in (part for batch in texts for part in portions(batch, PORTION)):
             ids = [codec.encode(t or "") for t in batch.to_pylist()]
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32)))
@@ -182,7 +248,7 @@ def token_bytes(ids: Column | str, ranks: dict[bytes, int]) -> Column:
         vocabulary = pa.array([token for token, _ in known], pa.binary())
         place = np.full(known[-1][1] + 1, -1)
         place[[i for _, i in known]] = np.arange(len(known))
-        for batch in lists:
+        for batch in (part for batch in lists for part in portions(batch, PORTION)):
             offsets = np.asarray(batch.offsets)
             tokens = place[batch.values.to_numpy(zero_copy_only=False)[offsets[0] : offsets[-1]]]
             if (tokens < 0).any():

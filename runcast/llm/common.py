@@ -63,10 +63,11 @@ def ngram_hashes(codes: np.ndarray, sizes: tuple[int, ...]):
 
 
 def portions(texts: pa.Array, size: int = 1_000_000):
-    """Slices of an array of texts of about ``size`` bytes, so that what is
-    computed for each character takes bounded memory; a longer text is a
-    slice by itself."""
-    ends, start = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)), 0
+    """Slices of an array of texts (or lists) of about ``size`` bytes (or
+    values), so that what is computed for each takes bounded memory; a longer
+    text is a slice by itself."""
+    lengths = pc.list_value_length(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    ends, start = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False)), 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
