@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from runcast.session import ship_with_tasks
 
-ASSIGN_SCHEMA = "group_key bigint, k int, r int, g int, b int, cluster int, cr double, cg double, cb double, sse double"
+ASSIGN_SCHEMA = "group_key bigint, k int, r int, g int, b int, cluster int, n bigint, cr double, cg double, cb double, sse double"
 
 
 def _plus_plus(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
@@ -37,7 +37,7 @@ def _plus_plus(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.G
     return np.array(centers, dtype=float)
 
 
-def lloyd(points: np.ndarray, weights: np.ndarray, k: int, seed: int, restarts: int = 4, iters: int = 100):
+def lloyd(points: np.ndarray, weights: np.ndarray, k: int, seed: int, restarts: int = 4):
     """Weighted k-means; returns (labels, centers, sse) of the best restart.
     Runs to a fixed point, so every point ends nearest its own centre."""
     best = None
@@ -45,7 +45,7 @@ def lloyd(points: np.ndarray, weights: np.ndarray, k: int, seed: int, restarts:
         rng = np.random.default_rng(seed * 1009 + r)
         centers = _plus_plus(points, weights, k, rng)
         labels = None
-        for _ in range(iters):
+        while True:
             d2 = ((points[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
             new = d2.argmin(axis=1)
             if labels is not None and np.array_equal(new, labels):
@@ -64,6 +64,7 @@ def lloyd(points: np.ndarray, weights: np.ndarray, k: int, seed: int, restarts:
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values(["r", "g", "b"])  # so that the start does not depend on the order of arrival
     key = int(pdf["group_key"].iloc[0])
     k_req = int(pdf["k"].iloc[0])
     pts = pdf[["r", "g", "b"]].to_numpy(dtype=float)
@@ -80,6 +81,7 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
             "g": pdf["g"].to_numpy(),
             "b": pdf["b"].to_numpy(),
             "cluster": labels.astype("int32"),
+            "n": pdf["n"].to_numpy(),
             "cr": c[:, 0],
             "cg": c[:, 1],
             "cb": c[:, 2],
@@ -91,8 +93,8 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def group_kmeans(colors: DataFrame, group: str, ks: list[int]) -> DataFrame:
     """K-means per ``(group, k)`` over ``(group, r, g, b, n)`` colour counts.
 
-    Returns one row per group, k and distinct colour with its cluster, the
-    cluster mean and the colour's weighted squared error.  Different k for
+    Returns one row per group, k and distinct colour with its cluster, its
+    count, the cluster mean and the colour's weighted squared error.  Different k for
     the same image run as separate groups, in parallel.
     """
     ship_with_tasks(sys.modules[__name__])

@@ -28,7 +28,7 @@ def _sq_dist(a: str, b: str):
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v)
 
 
-def k_nearest(points: DataFrame, key: str, vec: str, k: int, width: float = 0.5, rounds: int = 16) -> DataFrame:
+def k_nearest(points: DataFrame, key: str, vec: str, k: int, width: float = 0.5) -> DataFrame:
     """``(key, neighbour, rank, distance)`` for each point's k nearest other
     points (fewer if the table is smaller), ties by smaller neighbour key."""
     pts = cut_lineage(points.select(key, vec))
@@ -48,7 +48,7 @@ def k_nearest(points: DataFrame, key: str, vec: str, k: int, width: float = 0.5,
     found = []
     offsets = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
     w = width
-    for _ in range(rounds):
+    while True:
         cell_i = F.floor(F.col(vec)[0] / F.lit(w)).cast("long")
         cell_j = F.floor(F.col(vec)[1] / F.lit(w)).cast("long")
         everyone = distinct.select(F.col(vec).alias("nb_vec"), "keys", cell_i.alias("ci"), cell_j.alias("cj"))

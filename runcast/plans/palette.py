@@ -52,7 +52,8 @@ def image_pixel_ingest(spark: SparkSession, root: str) -> DataFrame:
     checked = px.withColumn("reason", reason)
     base = run_folder(spark, "pixels")
     checked.where(F.col("reason").isNotNull()).drop("known").write.mode("overwrite").parquet(f"{base}/quarantine")
-    counts = px.groupBy("image_id").agg(F.count("*").alias("pixels")).where(F.col("pixels") != SIDE * SIDE)
+    counts = px.groupBy("image_id").agg(F.count("*").alias("pixels")).join(frames, "image_id", "full")
+    counts = counts.select("image_id", F.coalesce("pixels", F.lit(0)).alias("pixels")).where(F.col("pixels") != SIDE * SIDE)
     counts.write.mode("overwrite").parquet(f"{base}/incomplete_images")
     valid = checked.where(F.col("reason").isNull() & (F.col("a") == OPAQUE)).select(
         "image_id", *[F.col(c).cast("int").alias(c) for c in ("x", "y", "r", "g", "b")]
@@ -72,11 +73,9 @@ def palettes(px: DataFrame, ks: list[int]) -> DataFrame:
 def dominant_table(px: DataFrame, k: int = 5) -> DataFrame:
     fit = palettes(px, [k])
     clusters = fit.groupBy("image_id", "cluster").agg(
-        F.first("cr").alias("cr"), F.first("cg").alias("cg"), F.first("cb").alias("cb"), F.count("*").alias("colors")
+        F.first("cr").alias("cr"), F.first("cg").alias("cg"), F.first("cb").alias("cb"), F.sum("n").alias("pixels")
     )
-    sizes = color_counts(px).join(fit.select("image_id", "r", "g", "b", "cluster"), ["image_id", "r", "g", "b"])
-    sizes = sizes.groupBy("image_id", "cluster").agg(F.sum("n").cast("bigint").alias("pixels"))
-    out = clusters.join(sizes, ["image_id", "cluster"]).select(
+    out = clusters.select(
         "image_id",
         F.round("cr").cast("int").alias("r"),
         F.round("cg").cast("int").alias("g"),
