@@ -144,3 +144,33 @@ def test_smote_rows_lie_between_source_and_neighbour(spark, sf001):
     for r in rows:
         per[r.source_account] = per.get(r.source_account, 0) + 1
     assert set(per.values()) == {4}
+
+
+def test_a_category_alone_can_tell_the_classes_apart(spark, sf0001):
+    frame = loans.model_frame(loans.accounts(spark, sf0001))
+    for name in loans.CATEGORIES:
+        common = frame.where(F.col(name) != "missing").groupBy(name).count().orderBy(F.desc("count"), name).first()[0]
+        marked = frame.withColumn("y", (F.col(name) == common).cast("double"))
+        scored = loans.positive_prob(loans.lr_pipeline().fit(marked), marked)
+        low, high = (scored.where(F.col("y") == y).agg(f("score")).first()[0] for y, f in ((0.0, F.max), (1.0, F.min)))
+        assert low < high
+
+
+def test_stack_is_about_as_good_as_its_better_base_model(spark, sf001):
+    rows = loans.training_rows(loans.model_frame(loans.accounts(spark, sf001)))
+    held = F.pmod(F.xxhash64("account_id"), F.lit(5)) == 0
+    train, test = rows.where(~held).persist(), rows.where(held).persist()
+
+    def log_loss(scored, score):
+        p = F.greatest(F.least(F.col(score), F.lit(1 - 1e-15)), F.lit(1e-15))
+        return scored.agg(F.avg(-F.when(F.col("y") == 1, F.log(p)).otherwise(F.log(1 - p)))).first()[0]
+
+    stacked = log_loss(loans.stack(train, test)[1].join(test, "account_id"), "prob")
+    base = [log_loss(loans.positive_prob(f().fit(train), test), "score") for f in (loans.forest_pipeline, loans.boosted_pipeline)]
+    assert stacked <= 1.05 * min(base)
+
+
+def test_fold_stability_has_a_row_for_each_number_of_folds(spark, sf0001):
+    rows = loans.kfold_stability(spark, sf0001, ks=(3, 5)).collect()
+    assert [(r.k, r.folds) for r in rows] == [(3, 3), (5, 5)]
+    assert all(0 <= r.mean_f1 <= 1 for r in rows)
