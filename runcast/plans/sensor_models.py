@@ -32,6 +32,7 @@ MIN_TIME = 10
 MIN_UNITS = 3
 TREES = 50
 SEED = 1234
+BOOSTING_ROUNDS = 20
 
 
 # ---------------------------------------------------------------- feature rows
@@ -185,7 +186,7 @@ def extra_trees_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def one_vs_rest_boosted(train: DataFrame, test: DataFrame, classes: list[int], depth: int = 3, step: float = 0.1,
-                        rounds: int = 20, parallelism: int = 8) -> DataFrame:
+                        rounds: int = BOOSTING_ROUNDS, parallelism: int = 8) -> DataFrame:
     """Per-row class probabilities from one boosted binary model per class,
     normalised across classes.  The per-class fits are independent and run
     concurrently; scoring applies every class model in one pass over the
@@ -576,7 +577,7 @@ def unit_log_loss(rows: DataFrame, truth: DataFrame) -> float:
 
 
 def tune_boosting(spark: SparkSession, root: str, depths=(3, 5, 7), steps=(0.05, 0.1, 0.3),
-                  folds: int = 5, rounds: int = 10) -> DataFrame:
+                  folds: int = 5, rounds: int = BOOSTING_ROUNDS) -> DataFrame:
     """Boosting depth and step size chosen by unit-fold cross-validated
     multiclass log loss.  The 9 x 5 (setting, fold) fits are independent
     and run concurrently."""
