@@ -10,13 +10,18 @@ raw file, which is what lets per-unit windows below run without salting.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runcast.functions import nan_to_null, plain_decimal, role_from_path, unit_from_path
 from runcast.session import run_folder, small_values
+from runcast.sources.runfiles import read_run_files
 from runcast.sources.sinks import write_table
-from runcast.sources.tables import SENSOR_NAMES, TEXT_SENSORS, read_table
+from runcast.sources.tables import SCHEMAS, SENSOR_NAMES, TEXT_SENSORS, read_table
 
 KEYS = ["type", "unit", "time"]
 MAX_LINES = 60
@@ -53,6 +58,32 @@ def load_sensor_panel(spark: SparkSession, root: str) -> DataFrame:
     return write_table(panel(spark, root), run_folder(spark, "sensor_panel"))
 
 
+def run_file_panel(spark: SparkSession, folder: str, apart: Sequence[str] = ()) -> DataFrame:
+    """Stack the CSV run files under ``folder`` by column name and write them
+    as one panel: ``type``, ``unit``, ``line``, ``time`` and the sensors.
+
+    Files named in ``apart`` stay out of the bulk read and are added after it.
+    Sensors that a file lacks are null; a table ``lacking`` beside the panel
+    lists these files with the missing names."""
+    fields = [f for f in SCHEMAS["sensor_runs"].fields if f.name not in ("file_path", "line_no")]
+    schema = StructType(fields)
+    lines = read_run_files(spark, folder, schema, exclude=apart, max_lines=MAX_LINES, with_header=True)
+    if apart:
+        added = [read_run_files(spark, folder, schema, pattern=name, max_lines=MAX_LINES, with_header=True) for name in apart]
+        lines = reduce(DataFrame.unionByName, added, lines)
+    base = run_folder(spark, "run_files")
+    missing = F.array_except(F.array(*[F.lit(f.name) for f in fields]), "header")
+    first = lines.where("line_no = 1").select("file_path", missing.alias("missing"))
+    write_table(first.where(F.size("missing") > 0), f"{base}/lacking")
+    return write_table(
+        lines.select(
+            role_from_path("file_path").alias("type"), unit_from_path("file_path").alias("unit"),
+            F.col("line_no").cast("int").alias("line"), *[f.name for f in fields],
+        ),
+        f"{base}/panel",
+    )
+
+
 def sensor_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in KEYS]
 

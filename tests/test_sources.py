@@ -39,3 +39,12 @@ def test_line_numbers_and_cap_across_file_splits(spark):
     df = spark.createDataFrame(lines)
     pan = {(r.type, r.unit): r["count"] for r in sensor_panel(df).groupBy("type", "unit").count().collect()}
     assert pan == {("train", 30): 60, ("test", 1154): 40}
+
+
+def test_values_follow_each_files_own_header(spark, tmp_path):
+    (tmp_path / "train").mkdir()
+    (tmp_path / "train/1.csv").write_text('time,a,b\n0,1.5,"x, ""y"""\n')
+    (tmp_path / "train/2.csv").write_text("b,a,time\n z ,2.5,7\n")
+    (tmp_path / "train/3.csv").write_text("b,time\nNA,9\n")
+    rows = read_run_files(spark, str(tmp_path), SCHEMA).orderBy("time").select("time", "a", "b").collect()
+    assert [tuple(r) for r in rows] == [(0, 1.5, 'x, "y"'), (7, 2.5, " z "), (9, None, None)]
