@@ -14,9 +14,10 @@ and return as ``isin`` literals, so no fact table is ever broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runcast.functions.columns import role_from_path, unit_from_path
 from runcast.operators.scores import (
     MODELS,
     N_CLASSES,
@@ -30,7 +31,7 @@ from runcast.operators.scores import (
 )
 from runcast.operators.quantiles import exact_quantiles
 from runcast.session import cut_lineage, run_folder, small_values
-from runcast.sources.sinks import write_wide_csv
+from runcast.sources.sinks import single_values, write_table, write_wide_csv
 from runcast.sources.tables import read_table
 
 
@@ -235,6 +236,78 @@ def top_label_confidence(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- vote weights
+
+def every_weighting(df: DataFrame, step: int) -> DataFrame:
+    """Each row of ``df`` with each triple of the models' weights in percent."""
+    first, second, third = MODELS
+    df = df.withColumn(first, F.explode(F.sequence(F.lit(0), F.lit(100), F.lit(step))))
+    df = df.withColumn(second, F.explode(F.sequence(F.lit(0), 100 - F.col(first), F.lit(step))))
+    return df.withColumn(third, 100 - F.col(first) - F.col(second))
+
+
+def weight_losses(scores: DataFrame, truth: DataFrame, step: int = 10) -> DataFrame:
+    """Log loss of every weighting of the three models, in steps of ``step``
+    percent. A unit is reduced to each model's total and its probability of
+    the true class before the weightings are tried, so classes are read once."""
+    value = F.coalesce("prob", F.lit(0.0))
+    units = truth.groupBy("id").agg(F.min("label").alias("true_label"))
+    listed = scores.groupBy("id", "label").agg(*[F.max(F.when(F.col("model") == m, value)).alias(m) for m in MODELS])
+    hit = F.col("label") == F.col("true_label")
+    per_unit = listed.join(units, "id").groupBy("id").agg(
+        *[F.coalesce(F.sum(m), F.lit(0.0)).alias(f"{m}_total") for m in MODELS],
+        *[F.coalesce(F.sum(F.when(hit, F.col(m))), F.lit(0.0)).alias(f"{m}_hit") for m in MODELS],
+    )
+    tried = every_weighting(per_unit, step)
+    total, found = (sum((F.col(m) * F.col(f"{m}_{x}") for m in MODELS), F.lit(0.0)) for x in ("total", "hit"))
+    p = F.when(total > 0, found / total).otherwise(F.lit(1.0 / N_CLASSES))
+    losses = tried.groupBy(*MODELS).agg(
+        F.count("*").alias("ids"), F.avg(-F.log(F.greatest(p, F.lit(1e-15)))).alias("log_loss")
+    )
+    every = every_weighting(scores.sparkSession.range(1), step).drop("id")
+    out = every.join(losses, list(MODELS), "left").withColumn("ids", F.coalesce("ids", F.lit(0)).cast("bigint"))
+    # Only the few dozen weightings pass through this window.
+    tied = F.coalesce(F.col("log_loss") <= F.col("lowest") + 1e-9, F.lit(False))
+    out = out.withColumn("lowest", F.min("log_loss").over(Window.partitionBy()))
+    order = Window.orderBy(tied.desc(), F.desc("forest"), F.desc("boosted"))
+    return out.withColumn("best", F.row_number().over(order) == 1).drop("lowest")
+
+
+def vote_weight_search(spark: SparkSession, root: str) -> DataFrame:
+    """Which weights of the three models give the lowest log loss."""
+    return weight_losses(class_scores(spark, root), read_table(spark, root, "unit_labels"))
+
+
+# ---------------------------------------------------------------- submission
+
+def class_arrays(scores: DataFrame, classes: int = N_CLASSES) -> DataFrame:
+    """One row per id with its probabilities of classes ``0 .. classes - 1``
+    in order, 0 where none is listed. Fails if an id lists a class twice."""
+    listed = single_values(scores, ["id", "label"], "prob")
+    entries = listed.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("label", "prob"))).alias("m"))
+    grid = F.sequence(F.lit(0), F.lit(classes - 1))
+    return entries.select("id", F.transform(grid, lambda c: F.coalesce(F.element_at("m", c), F.lit(0.0))).alias("probs"))
+
+
+def wide_submission(spark: SparkSession, root: str) -> DataFrame:
+    """Calibrated probabilities of all classes for each test unit.
+
+    Writes the submission as a CSV file with a column per class, and two
+    reports: ``unscored`` test units and scores of ``unknown_classes``."""
+    base = run_folder(spark, "wide_submission")
+    files = read_table(spark, root, "sensor_runs").select("file_path").distinct()
+    units = files.where(role_from_path("file_path") == "test").select(unit_from_path("file_path").alias("id"))
+    units = cut_lineage(units.where("id is not null").distinct())
+    scores = cut_lineage(support_calibrated(spark, root).join(units, "id", "left_semi"))
+    known = F.coalesce(F.col("label").between(0, N_CLASSES - 1), F.lit(False))
+    scores.where(~known).write.parquet(f"{base}/unknown_classes")
+    units.join(scores, "id", "left_anti").write.parquet(f"{base}/unscored")
+    out = write_table(class_arrays(scores.where(known)), f"{base}/rows")
+    columns = [f"probs[{c}] AS `{c}`" for c in range(N_CLASSES)]
+    out.selectExpr("id", *columns).write.option("header", True).csv(f"{base}/submission")
+    return out
+
+
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL statements of what the jobs above return, over tables registered
 # under their own names; the tests run them on DuckDB and compare.
@@ -386,3 +459,21 @@ SELECT variant, COUNT(*) AS ids,
        AVG(-ln(greatest(CASE WHEN total > 0 THEN COALESCE(hit, 0) / total ELSE 1.0 / 198 END, 1e-15))) AS log_loss
 FROM per GROUP BY variant
 """
+
+VOTE_WEIGHT_SQL = """
+WITH u AS (SELECT id, MIN(label) AS true_label FROM unit_labels GROUP BY id),
+s AS (SELECT model, id, label, MAX(COALESCE(prob, 0)) AS p FROM class_scores GROUP BY ALL),
+w AS (SELECT CAST(f.range * 10 AS INTEGER) AS forest, CAST(b.range * 10 AS INTEGER) AS boosted,
+             CAST(100 - 10 * f.range - 10 * b.range AS INTEGER) AS extra_trees
+      FROM range(11) f, range(11) b WHERE f.range + b.range <= 10),
+t AS (SELECT w.*, s.id,
+             SUM(p * CASE model WHEN 'forest' THEN forest WHEN 'boosted' THEN boosted ELSE extra_trees END) AS total,
+             SUM(CASE WHEN s.label = true_label
+                 THEN p * CASE model WHEN 'forest' THEN forest WHEN 'boosted' THEN boosted ELSE extra_trees END ELSE 0 END) AS hit
+      FROM s JOIN u ON s.id = u.id, w GROUP BY ALL),
+l AS (SELECT forest, boosted, extra_trees, COUNT(*) AS ids,
+             AVG(-ln(greatest(CASE WHEN total > 0 THEN hit / total ELSE 1 / 198 END, 1e-15))) AS log_loss
+      FROM t GROUP BY ALL)
+SELECT *, ROW_NUMBER() OVER (ORDER BY log_loss <= (SELECT MIN(log_loss) FROM l) + 1e-9 DESC, forest DESC, boosted DESC) = 1 AS best
+FROM l
+"""

@@ -20,11 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name; its own
-        # temporary folder is the shared folder.
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="runcast-")
+        # On a single machine, the session's warehouse can hold them.
+        root = spark.conf.get("spark.sql.warehouse.dir")
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder every "

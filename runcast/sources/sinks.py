@@ -15,6 +15,14 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def single_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``df`` reduced to ``keys`` and ``value``. Fails if rows repeat a key,
+    for neither of their values could be chosen over the other."""
+    repeated = F.raise_error(F.concat_ws(" ", F.lit("more than one row for"), *[F.col(f"`{k}`").cast("string") for k in keys]))
+    once = df.groupBy(*keys).agg(F.count("*").alias("_rows"), F.first(value).alias(value))
+    return once.select(*keys, F.when(F.col("_rows") == 1, F.col(value)).otherwise(repeated).alias(value))
+
+
 def pivot_wide(
     df: DataFrame,
     ids: Sequence[str],
@@ -28,10 +36,10 @@ def pivot_wide(
 
     ``keys`` is the explicit column list (for example the class list), so
     the output schema never depends on which values happen to occur and
-    Spark does not need an extra pass to discover them.  The input must be
-    keyed by ``(ids, key)``; every job here produces such keyed tables.
+    Spark does not need an extra pass to discover them.  Fails if rows
+    repeat an ``(ids, key)``.
     """
-    wide = df.groupBy(*ids).pivot(key, list(keys)).agg(F.first(value))
+    wide = single_values(df, [*ids, key], value).groupBy(*ids).pivot(key, list(keys)).agg(F.first(value))
     wide = wide.select(*ids, *[F.col(f"`{k}`").alias(f"{prefix}{k}") for k in keys])
     if fill is not None:
         wide = wide.fillna(fill, subset=[f"{prefix}{k}" for k in keys])

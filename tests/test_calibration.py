@@ -15,6 +15,7 @@ CASES = [
     (cal.two_way_calibration, cal.TWO_WAY_CALIBRATION_SQL),
     (cal.top_label_confidence, cal.TOP_LABEL_CONFIDENCE_SQL),
     (cal.calibration_scoreboard, cal.CALIBRATION_SCOREBOARD_SQL),
+    (cal.vote_weight_search, cal.VOTE_WEIGHT_SQL),
 ]
 
 
@@ -70,3 +71,21 @@ def test_exact_quantiles_match_linear_interpolation(spark):
         vals = [v for gg, _, v in rows if gg == g and v is not None]
         for name, f in fr.items():
             assert abs(got[g][name] - float(np.percentile(vals, 100 * f))) < 1e-12
+
+
+def test_class_arrays_hold_every_class_and_refuse_repeated_entries(spark):
+    rows = spark.createDataFrame([(1, 0, 0.25), (1, 2, 0.75), (2, 1, None)], "id long, label int, prob double")
+    got = {r.id: r.probs for r in cal.class_arrays(rows, 4).collect()}
+    assert got == {1: [0.25, 0.0, 0.75, 0.0], 2: [0.0] * 4}
+    with pytest.raises(Exception, match="more than one row for 1 2"):
+        cal.class_arrays(rows.unionByName(rows.where("label = 2")), 4).collect()
+
+
+def test_submission_has_the_scored_test_units(spark, sf0001):
+    rows = cal.wide_submission(spark, sf0001).collect()
+    files = spark.read.parquet(f"{sf0001}/sensor_runs.parquet").select("file_path").distinct().collect()
+    units = {int(f.file_path[5:-4]) for f in files if f.file_path.startswith("test/")}
+    scores = {(r.id, r.label): r.prob for r in cal.support_calibration(spark, sf0001).collect()}
+    assert sorted(r.id for r in rows) == sorted(units & {i for i, _ in scores})
+    for r in rows:
+        assert r.probs == pytest.approx([scores.get((r.id, c), 0.0) for c in range(198)])
