@@ -13,8 +13,9 @@ that reaches the driver besides the fitted models themselves.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runcast.plans.sensors import (
@@ -324,6 +325,86 @@ def shared_top_features(spark: SparkSession, root: str, k: int = 200) -> DataFra
     return spark.createDataFrame(rows, "sensor string, forest_rank int, extra_rank int")
 
 
+def top_labels(probs: DataFrame, keys: list[str]) -> DataFrame:
+    """``top_label`` per ``keys``: the class with the largest ``prob``; of
+    classes equal up to rounding, the smallest."""
+    best = F.min(F.struct((-F.round("prob", 12)).alias("p"), "label"))
+    return probs.groupBy(*keys).agg(best.alias("best")).select(*keys, F.col("best.label").alias("top_label"))
+
+
+def unit_classes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("unit").agg(F.min("label").alias("true_label"))
+
+
+def forest_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How often the forest finds the class of units that it was not trained
+    on (those divisible by 5), and how often the most common class is right."""
+    rows = cut_lineage(SensorData(spark, root).trainable())
+    held = F.col("unit") % 5 == 0
+    train, test = rows.where(~held), rows.where(held)
+    units = cut_lineage(unit_classes(rows))
+    counts = units.agg(F.count(F.when(~held, 1)).alias("train_units"), F.count(F.when(held, 1)).alias("holdout_units"))
+    common = units.where(~held).groupBy("true_label").count().orderBy(F.desc("count"), "true_label").first()
+    label = F.lit(common and common["true_label"]).cast("int")
+    truth = units.where(held)
+    if common and truth.head(1):
+        scored, _ = fit_score_forest(train, test, classes_of(train))
+        right = truth.join(top_labels(unit_max(scored), ["unit"]), "unit").agg(
+            F.avg((F.col("true_label") == label).cast("double")).alias("common_accuracy"),
+            F.avg((F.col("true_label") == F.col("top_label")).cast("double")).alias("accuracy"),
+        )
+    else:
+        right = spark.range(1).select(*[F.lit(None).cast("double").alias(c) for c in ("common_accuracy", "accuracy")])
+    # Both sides have exactly one row.
+    one = F.lit(1).alias("one")
+    return counts.select("*", one).join(right.select("*", one), "one").select(
+        "train_units", "holdout_units", label.alias("common_label"), "common_accuracy", "accuracy"
+    )
+
+
+def held_out_scores(rows: DataFrame, folds: int = 5) -> DataFrame:
+    """``(model, id, label, prob)`` of every unit, from models trained on the
+    other folds (unit modulo ``folds``); each unit's probabilities sum to 1.
+    Units whose other folds are empty are left out."""
+    fold, parts = F.col("unit") % folds, []
+    for k in range(folds):
+        train, test = rows.where(fold != k), rows.where(fold == k)
+        if not (train.head(1) and test.head(1)):
+            continue
+        classes = classes_of(train)
+        scored = {
+            "forest": unit_max(fit_score_forest(train, test, classes)[0]),
+            "extra_trees": unit_mean_normalised(
+                fit_score_forest(train, test, classes, bootstrap=False, subset="sqrt", seed=SEED + 1)[0]
+            ),
+            "boosted": unit_mean_normalised(one_vs_rest_boosted(train, test, classes)),
+        }
+        for model, probs in scored.items():
+            total = F.sum("prob").over(Window.partitionBy("unit"))
+            parts.append(probs.select(F.lit(model).alias("model"), F.col("unit").alias("id"), "label", (F.col("prob") / total).alias("prob")))
+    empty = rows.sparkSession.createDataFrame([], "model string, id bigint, label int, prob double")
+    return reduce(DataFrame.unionByName, parts, empty)
+
+
+def heldout_unit_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of three models and their mean on labelled units that they
+    never saw. Writes the ``class_scores`` and the mean's
+    ``validation_outcomes``, in the form that calibration reads."""
+    rows = cut_lineage(SensorData(spark, root).trainable())
+    base = run_folder(spark, "heldout")
+    scores = write_table(held_out_scores(rows), f"{base}/class_scores")
+    blend = scores.groupBy("id", "label").agg((F.sum("prob") / 3).alias("prob")).withColumn("model", F.lit("blend"))
+    probs = scores.unionByName(blend).withColumnRenamed("id", "unit").join(unit_classes(rows), "unit")
+    keys = ["unit", "model", "true_label"]
+    true = probs.groupBy(*keys).agg(F.coalesce(F.sum(F.when(F.col("label") == F.col("true_label"), F.col("prob"))), F.lit(0.0)).alias("true_prob"))
+    out = true.join(top_labels(probs, keys), keys).select(
+        "unit", "model", "true_label", "top_label", "true_prob", (F.col("top_label") == F.col("true_label")).cast("double").alias("pred")
+    )
+    out = write_table(out, f"{base}/outcomes")
+    out.where("model = 'blend'").select("unit", "true_label", "pred").write.parquet(f"{base}/validation_outcomes")
+    return out
+
+
 # ---------------------------------------------------------------- clustering
 
 def trajectories(wide: DataFrame, kept: list[str], length: int = 60) -> DataFrame:

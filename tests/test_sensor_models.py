@@ -96,3 +96,24 @@ def test_unit_folds_keep_units_whole_and_spread_classes(spark, sf001):
         F.countDistinct("fold").alias("f"), F.countDistinct("unit").alias("u")
     ).collect()
     assert all(r.f == min(r.u, 5) for r in spread)
+
+
+def test_forest_holdout_accounts_for_every_unit(spark, sf001):
+    root = sf001
+    r = sm.forest_holdout_accuracy(spark, root).first()
+    units = {u.unit for u in sm.trainable_sensor_rows(spark, root).select("unit").distinct().collect()}
+    assert (r.train_units, r.holdout_units) == (sum(u % 5 > 0 for u in units), sum(u % 5 == 0 for u in units))
+    assert 0 <= r.accuracy <= 1 and (r.accuracy * r.holdout_units).is_integer()
+
+
+def test_held_out_scores_come_from_the_other_folds(spark):
+    # Made-up runs: the level of one sensor tells the class; class 9 is in one fold only.
+    rows = [(u, t, u % 2, [float(u % 2) + t / 100]) for u in range(1, 11) for t in (10, 11)] + [(20, 10, 9, [5.0])]
+    rows = spark.createDataFrame(rows, "unit long, time long, label int, features array<double>")
+    scores = sm.held_out_scores(rows).collect()
+    assert {r.model for r in scores} == {"forest", "extra_trees", "boosted"}
+    assert not [r for r in scores if r.id == 20 and r.label == 9]
+    for model in ("forest", "extra_trees", "boosted"):
+        for unit in range(1, 11):
+            probs = {r.label: r.prob for r in scores if r.id == unit and r.model == model}
+            assert abs(sum(probs.values()) - 1) < 1e-9 and max(probs, key=probs.get) == unit % 2
