@@ -29,9 +29,9 @@ from runcast.sources.tables import read_table
 HEAD, WORDS, TAIL, STATE = 32, 32, 32, 24
 #: Steps of a window, and texts that are read side by side in training.
 WINDOW, TEXTS = 16, 64
-#: Training texts are dealt to this many parts, and so many of them train the
-#: recurrent weights, one after another; counts come from all texts.
-PARTS, ROUNDS, RATE = 48, 3, 0.01
+#: Training texts are dealt to this many parts, which train the recurrent
+#: weights one after another.
+PARTS, RATE = 48, 0.01
 #: Words whose counts every task holds; those of rarer words are joined.
 COMMON = 100_000
 FLUSH = 300_000
@@ -222,21 +222,28 @@ def log_chances(w: dict, texts: list[np.ndarray]) -> np.ndarray:
 def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> dict:
     """``texts`` has a column ``text`` (binary). Each round trains on one part
     of the texts in every task; the mean of the tasks' weights, by texts
-    read, starts the next round. Parts grow with the corpus."""
+    read, starts the next round. Every text is in one part. Rows are dealt
+    without regard to their text, so copies spread over all parts."""
+
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.array([vocabulary.encode(t.as_py())[0].astype(np.int16).tobytes() for t in texts], pa.binary())
+
     w = vocabulary.start_weights()
-    sample = cut_lineage(texts.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(PARTS))).where(F.col("part") < ROUNDS))
-    for part in range(ROUNDS):
+    part_of = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(PARTS))
+    coded = texts.select(part_of.alias("part"), F.arrow_udf(encode, "binary", F.ArrowUDFType.SCALAR)("text").alias("codes"))
+    coded = cut_lineage(coded.sortWithinPartitions("part"))  # so that a round skips most of what it does not train on
+    for part in range(PARTS if vocabulary.tokens else 0):
 
         def local(batches: Iterator[pa.RecordBatch], w=w) -> Iterator[pa.RecordBatch]:
             trained, read = w, 0
             for batch in batches:
-                trained = train(trained, [vocabulary.encode(t.as_py())[0] for t in batch["text"]])
+                trained = train(trained, [np.frombuffer(t.as_py(), np.int16) for t in batch["codes"]])
                 read += batch.num_rows
             if read:
                 flat = np.concatenate([v.ravel() for v in trained.values()]).astype(float)
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * read), pa.array(np.full(len(flat), read))], ["i", "x", "n"])
 
-        sums = sample.where(F.col("part") == part).select("text").mapInArrow(local, "i long, x double, n long").groupBy("i").agg((F.sum("x") / F.sum("n")).alias("x"))
+        sums = coded.where(F.col("part") == part).select("codes").mapInArrow(local, "i long, x double, n long").groupBy("i").agg((F.sum("x") / F.sum("n")).alias("x"))
         flat = sums.orderBy("i").toPandas()["x"].to_numpy(np.float32)
         if len(flat):
             cuts = np.cumsum([v.size for v in w.values()])[:-1]

@@ -50,6 +50,16 @@ def test_scores(spark, monkeypatch):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + 2 * len(held_out)
 
 
+def test_every_text_trains_the_weights(spark, monkeypatch):
+    """With a training step that only counts its texts, copies among them."""
+    monkeypatch.setattr(lm, "PARTS", 6)
+    monkeypatch.setattr(lm, "train", lambda w, texts: w | {"turn": w["turn"] + len(texts)})
+    texts = documents(spark, [f"text {i}" for i in range(150)] + ["copy"] * 50).coalesce(1).select(F.col("text").cast("binary"))
+    vocabulary = lm.Vocabulary(spark.createDataFrame([(b"text", 0, 150)], "word binary, tail int, n long"))
+    added = lm.fit_weights(texts, vocabulary)["turn"] - vocabulary.start_weights()["turn"]
+    assert np.allclose(added, 200, atol=1e-2)
+
+
 def test_nothing_to_learn_from(spark):
     rows = lm.language_model_scores(documents(spark, ["a b", None]), F.lit(False)).collect()
     assert [r.base_score for r in rows] == [0, 0] and all(r.n_known == 0 for r in rows)
