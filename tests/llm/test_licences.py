@@ -1,4 +1,4 @@
-from runcast.llm.licences import scan_licences
+from runcast.llm.licences import TEXTS, scan_licences
 
 
 def test_headers_and_folders(spark):
@@ -23,3 +23,20 @@ def test_headers_and_folders(spark):
         "top.py": (None, None), "ab/x.py": (None, None), "long.txt": ("CC-BY-NC-4.0", "header"),
     }
     assert scan_licences(files.limit(0)).count() == 0
+
+
+def test_full_texts_and_passages(spark):
+    """Files made up for the test, around the texts of real licences."""
+    mit = "MIT License\n\nCopyright (c) 2020 Some Body\n\n" + TEXTS["MIT"][0].split("\n\n", 1)[1]
+    comment = lambda text: "".join(f"# {line}\n" for line in text.split("\n")) + "\ncode"
+    gnu = "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation; either version 2 of the License, or\n(at your option) any later version."
+    rows = {
+        "m/LICENSE": (mit, "MIT"), "m/src/x.py": ("code", "MIT"), "g/COPYING": (TEXTS["GPL-2.0-only"][0], "GPL-2.0-only"),
+        "h/COPYING": (TEXTS["GPL-3.0-only"][0], "GPL-3.0-only"), "b/LICENSE": (TEXTS["BSD-2-Clause"][0], "BSD-2-Clause"),
+        "spdx.c": ("// SPDX-License-Identifier: MIT\nint x;", "MIT"), "title.txt": ("Mozilla Public License Version 2.0", "MPL-2.0"),
+        "commented.py": (comment(mit), "MIT"), "later.py": (comment(gnu), "GPL-2.0-or-later"),
+        "long.txt": ("Many words stand before it in this line. Released under the MIT License. And many more words follow after it.", "MIT"),
+        "open.txt": ("GNU GENERAL PUBLIC LICENSE", None), "other.txt": ("All rights reserved. Copyright by nobody.", None),
+    }
+    files = spark.createDataFrame([(p, t) for p, (t, _) in rows.items()], "path string, text string")
+    assert {r.path: r.licence for r in scan_licences(files).collect()} == {p: want for p, (_, want) in rows.items()}
