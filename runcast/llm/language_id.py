@@ -45,12 +45,12 @@ class Trigrams:
     """Finds the trigrams around letters; anything else counts as a blank."""
 
     def __init__(self):
-        self.letter = np.fromiter((chr(c).isalpha() for c in range(0x10000)), bool, 0x10000)
+        self.letter = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The text and the bucket of every trigram."""
         codes, offsets = characters(texts)
-        letter = self.letter[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
+        letter = self.letter[codes]
         codes = np.where(letter, codes, np.uint32(32)).astype(np.uint32)
         at = np.flatnonzero(letter)
         hashes = next(ngram_hashes(codes, (3,)))[1] if len(codes) > 2 else np.empty(0, np.uint32)

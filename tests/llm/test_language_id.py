@@ -14,9 +14,10 @@ def test_mixtures_are_taken_apart(spark):
     train = train.union(documents(spark, [text("c", 30) for _ in range(20)], "c")).union(documents(spark, ["zz zz", None], None))
     model = language_id.learn_languages(train)
     assert model.names == ["a", "b", "c"]
-    texts = [text("a", 40), text("b", 3), text("a", 60) + " " + text("c", 30), None, "", "12 ?!", "語", text("b", 60_000)]
+    texts = [text("a", 40), text("b", 3), text("a", 60) + " " + text("c", 30), None, "", "12 ?!", "語", text("b", 60_000), "😀 🎉🎉", "𠀀"]
     rows = {r.doc_id: r for r in language_id.identify(documents(spark, texts), model).collect()}
     assert [rows[i].lang_pred for i in range(6)] == ["a", "b", "a", "und", "und", "und"] and rows[7].lang_pred == "b"
+    assert (rows[8].lang_pred, rows[8].score) == ("und", 0) and rows[9].lang_pred in model.names
     assert rows[6].lang_pred in model.names and rows[0].score == 1 and rows[3].score == 0
     assert 0.55 < rows[2].score < 0.8 and rows[2].shares[1] == 0 < rows[2].shares[2]
 
