@@ -198,12 +198,15 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` without near-duplicates: of each component of
-    :func:`near_duplicates`, the document with the smallest id stays. Rows
-    without an id stay; rows that repeat an id stay or go together."""
-    found = near_duplicates(docs, words, distance)
-    copies = found.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without near-duplicates: of each component of near-duplicate
+    rows (see :func:`near_duplicates`), one row stays, that with the smallest
+    id. Rows without an id and rows that repeat one count like any other."""
+    rows = cut_lineage(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("at")))
+    found = near_duplicates(rows.select(F.col("at").alias("doc_id"), "row.text"), words, distance)
+    ids = rows.select("at", F.col("row.doc_id").alias("id")).join(found.select(F.col("doc_id").alias("at"), "component_id"), "at")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "at"))
+    kept = ids.groupBy("component_id").agg(first.alias("first")).select("first.at")
+    return rows.join(kept, "at", "left_semi").select("row.*")
 
 
 def document_fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:

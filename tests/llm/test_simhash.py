@@ -85,3 +85,10 @@ def test_one_of_each_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
     assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_of_repeated_and_missing_ids(spark):
+    same, other = "a b c d e", "quite another text here"
+    docs = documents(spark, [(None, same), (7, same), (5, same), (5, same), (None, other), (None, other)])
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == [(5, same), (None, other)]
