@@ -24,7 +24,7 @@ WINDOW = 5
 GROUP_DOCUMENTS = 200
 SYMBOLS = b"#*$%&|<>"
 SPACES, INNER_BYTES = b" \t\n\v\f\r", bytes(range(0x80, 0xC0))
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -55,6 +55,7 @@ def _count(text: bytes) -> tuple[int, ...]:
         len(words),
         len(text.translate(None, SPACES + INNER_BYTES)),
         len(text) - len(text.translate(None, SYMBOLS)),
+        len(lines),
         len(lines) - len(set(lines)),
         _repeated_words(words),
     )
@@ -62,7 +63,7 @@ def _count(text: bytes) -> tuple[int, ...]:
 
 def text_counts(text: Column | str) -> Column:
     """A struct of the counts in ``COUNTS`` for a text column: words, code
-    points in words, symbol characters, lines with a word that repeat an
+    points in words, symbol characters, lines with a word, those that repeat an
     earlier line, and words in repeated windows. Null counts as empty."""
 
     def count(texts: pa.Array) -> pa.Array:
@@ -74,7 +75,7 @@ def text_counts(text: Column | str) -> Column:
 
 
 #: Per measure: the slack that every group gets beyond its quartiles.
-SLACK = {"symbol_share": 0.02, "word_length": 4.0, "dup_line_share": 0.1}
+SLACK = {"symbol_share": 0.02, "word_length": 4.0, "dup_line_share": 0.4}
 #: Times the distance between the quartiles that a measure may lie beyond them.
 REACH = 4
 
@@ -84,7 +85,7 @@ def _measures() -> dict[str, Column]:
     return {
         "symbol_share": F.col("counts.n_symbols") / F.greatest(F.col("counts.word_chars"), F.lit(1)),
         "word_length": F.col("counts.word_chars") / words,
-        "dup_line_share": F.col("counts.n_dup_lines") / words,
+        "dup_line_share": F.col("counts.n_dup_lines") / F.greatest(F.col("counts.n_lines"), F.lit(1)),
     }
 
 

@@ -45,6 +45,14 @@ def test_thresholds_follow_language_and_source(spark, monkeypatch):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == kept
 
 
+def test_pages_of_repeated_lines_fail(spark):
+    """A page made up for the test: a line repeats after every long paragraph."""
+    rng = random.Random(3)
+    paragraph = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(30))
+    texts = ["\n".join(paragraph() for _ in range(5)) for _ in range(20)] + ["\n".join(paragraph() + "\nRead more" for _ in range(20))]
+    assert {r.doc_id for r in quality.quality_verdicts(documents(spark, texts)).where("kept").collect()} == {*range(20)}
+
+
 def test_empty_table(spark):
     assert quality.quality_verdicts(documents(spark, [])).count() == 0
     assert quality.drop_low_quality(documents(spark, [None, "x"])).count() == 0
