@@ -7,10 +7,10 @@ import sys
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runcast.session import ship_with_tasks
+from runcast.session import cut_lineage, ship_with_tasks
 
 ship_with_tasks(sys.modules[__package__])
 
@@ -73,3 +73,20 @@ def portions(texts: pa.Array, size: int = 1_000_000):
         stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
         yield texts.slice(start, stop - start)
         start = stop
+
+
+def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``rows`` with two more columns: ``place``, the position (from 0) among
+    the rows of the same ``group`` by the columns ``order``, and ``group_size``.
+    ``group`` must not be null. The rows are sorted over all tasks, so that a
+    group of any size is spread; only counts of each group and task are joined."""
+    rows = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    rows = cut_lineage(rows.withColumn("_at", F.monotonically_increasing_id()))  # the task, then the row in it
+    counts = rows.groupBy(group, F.shiftright("_at", 33).alias("_task")).agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        F.col(group).alias("_group"), "_task", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"), F.sum("_n").over(whole).alias("group_size")
+    )
+    same = (F.col(group) == F.col("_group")) & (F.shiftright("_at", 33) == F.col("_task"))
+    return rows.join(starts, same).withColumn("place", F.col("_at") + F.col("_shift")).drop("_group", "_task", "_at", "_shift")
