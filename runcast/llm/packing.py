@@ -32,29 +32,43 @@ from runcast.sources.tables import read_table
 #: Tokens of a sequence, and the id that ends a document.
 CAPACITY, END = 2048, 0
 #: Words whose tokens a task remembers.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 600_000
 #: A word with the white space before it. Byte-level tokens never cross from
 #: one such unit into the next. (The four separators U+001C to U+001F are
 #: white space to Python, but not to the tokenizer.)
 UNIT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+#: Units that the tokenizer splits after the letters only. Its model takes
+#: these parts directly, once their bytes are written as characters: those that
+#: show in Latin-1 as they are, the others as the characters from U+0100 on.
+PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTES = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in SHOWN)}
+BLANK = chr(BYTES[ord(" ")])
 
 
-class Encoder:
-    """Token ids of texts, as little-endian 32-bit numbers on end."""
+class Encoder(dict):
+    """Token ids by unit, as little-endian 32-bit numbers on end. Units are
+    encoded when they are first looked up."""
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+
+    def __missing__(self, unit: str) -> bytes:
+        if plain := PLAIN.fullmatch(unit):
+            word, mark = plain.groups()
+            word = word.replace(" ", BLANK) if word.isascii() else word.encode().decode("latin-1").translate(BYTES)
+            ids = [t.id for t in self.model.tokenize(word)]
+        else:
+            ids, mark = self.tokenizer.encode(unit, add_special_tokens=False).ids, ""
+        found = self[unit] = struct.pack(f"<{len(ids)}I", *ids) + (self[mark] if mark else b"")
+        return found
 
     def encode(self, text: str) -> bytes:
-        units = UNIT.findall(text)
-        if new := list(set(units).difference(self.known)):
-            if len(self.known) > CACHED_WORDS:
-                self.known, new = {}, list(set(units))
-            for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[unit] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        return b"".join(map(self.known.__getitem__, units))
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, UNIT.findall(text)))
 
 
 def cut_points(length: int, capacity: int) -> list[int]:
