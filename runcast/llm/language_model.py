@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from heapq import heapreplace
 from zlib import crc32
 
 import numpy as np
@@ -27,11 +28,15 @@ from runcast.sources.tables import read_table
 
 #: Classes of frequent words, words in each, classes by ending, state size.
 HEAD, WORDS, TAIL, STATE = 32, 32, 32, 24
-#: Steps of a window, and texts that are read side by side in training.
-WINDOW, TEXTS = 16, 64
+#: Steps of a window, and lanes that are read side by side.
+WINDOW, LANES = 32, 256
 #: Training texts are dealt to this many parts, which train the recurrent
-#: weights one after another.
-PARTS, RATE = 48, 0.01
+#: weights one after another. A task lays out so many words at a time.
+PARTS, RATE, PORTION = 2, 0.01, 4_000_000
+#: Weights that tasks send together.
+BLOCK = 4096
+#: Stands before the first word of a text.
+START = HEAD * WORDS + TAIL
 #: Words whose counts every task holds; those of rarer words are joined.
 COMMON = 100_000
 FLUSH = 300_000
@@ -103,22 +108,10 @@ class Vocabulary:
         return {k: v.astype(np.float32) for k, v in weights.items()}
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-
-
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
-
-
-def _step(w: dict, inputs: np.ndarray, h: np.ndarray) -> tuple:
-    """One step of the gated unit: the new state, and what its gradient needs."""
-    given, turned = w["gates"][inputs], h @ w["turn"]
-    gates = _sigmoid(given[:, : 2 * STATE] + turned[:, : 2 * STATE])
-    keep, reset = gates[:, :STATE], gates[:, STATE:]
-    new = np.tanh(given[:, 2 * STATE :] + reset * turned[:, 2 * STATE :])
-    return new + keep * (h - new), (h, keep, reset, new, turned[:, 2 * STATE :])
+    x -= x.max(1, keepdims=True)
+    x -= np.log(np.exp(x).sum(1, keepdims=True))
+    return x
 
 
 def _outputs(w: dict, states: np.ndarray, codes: np.ndarray, gradient: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -151,72 +144,124 @@ def _outputs(w: dict, states: np.ndarray, codes: np.ndarray, gradient: dict | No
     return found, back
 
 
-def _windows(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
-    """``texts``, longest first, side by side in windows: inputs, codes to
-    predict, and how many texts go on at each step."""
-    sizes = np.array([len(t) for t in texts])
-    for start in range(0, int(sizes[0]) if len(sizes) else 0, WINDOW):
-        active = [int((sizes > t).sum()) for t in range(start, min(start + WINDOW, sizes[0]))]
-        codes = np.zeros((len(active), active[0]), np.int64)
-        inputs = np.full_like(codes, HEAD * WORDS + TAIL)  # before the first word
-        for i, text in enumerate(texts[: active[0]]):
-            part = text[start : start + WINDOW]
-            codes[: len(part), i] = part
-            before = text[max(0, start - 1) : start + len(part) - 1]
-            inputs[len(part) - len(before) : len(part), i] = before
-        yield inputs, codes, active
+class Lanes:
+    """Texts laid end to end in lanes of about the same length, so that nearly
+    every place of every step holds a word. ``codes`` and ``inputs`` (the code
+    before, or ``START``) have a row for each step; of these, the first
+    ``active`` lanes go on. There are no more lanes than the longest text
+    leaves full."""
+
+    def __init__(self, texts: list[np.ndarray]):
+        self.sizes = np.array([len(t) for t in texts], np.int64)
+        order = np.argsort(-self.sizes, kind="stable")
+        count = max(1, min(LANES, int(self.sizes.sum() // max(1, self.sizes.max(initial=0)))))
+        ends, lane_of = [(0, k) for k in range(count)], np.zeros(len(texts), np.int64)
+        for i in order:  # the next longest text goes to the shortest lane
+            size, lane = ends[0]
+            lane_of[i] = lane
+            heapreplace(ends, (size + int(self.sizes[i]), lane))
+        filled = np.zeros(count, np.int64)
+        for size, lane in ends:
+            filled[lane] = size
+        rank = np.empty(count, np.int64)
+        rank[np.argsort(-filled, kind="stable")] = np.arange(count)
+        self.steps = int(filled.max())
+        self.active = (filled[None, :] > np.arange(0, self.steps)[:, None]).sum(1)
+        self.lane, self.first, at = rank[lane_of], np.empty(len(texts), np.int64), np.zeros(count, np.int64)
+        codes = np.zeros((count, self.steps), np.int16)
+        inputs = np.zeros_like(codes)
+        for i, text in enumerate(texts):  # long and short texts mix along a lane
+            lane, start, end = self.lane[i], at[self.lane[i]], at[self.lane[i]] + len(text)
+            codes[lane, start:end] = text
+            inputs[lane, start], inputs[lane, start + 1 : end] = START, text[:-1]
+            self.first[i], at[lane] = start, end
+        self.codes, self.inputs = codes.T.copy(), inputs.T.copy()
+
+    def windows(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        for start in range(0, self.steps, WINDOW):
+            part = slice(start, start + WINDOW)
+            yield start, self.inputs[part], self.codes[part], self.active[part]
+
+
+def _run(w: dict, h: np.ndarray, inputs: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+    """The steps of a window from the state ``h``, which is cleared where a
+    text starts: the last state, and for each step the state before it, the
+    gates, the new content, its recurrent part and the state after it."""
+    given, kept = np.split(w["gates"][_flat(inputs, active)], np.cumsum(active)[:-1]), []
+    fresh = (inputs == START).any(1)
+    for x, row, n, new_text in zip(given, inputs, active, fresh):
+        h = np.where(row[:n, None] == START, np.float32(0), h[:n]) if new_text else h[:n]
+        turned = h @ w["turn"]
+        gates = np.tanh((x[:, : 2 * STATE] + turned[:, : 2 * STATE]) * np.float32(0.5))
+        gates *= np.float32(0.5)
+        gates += np.float32(0.5)  # the logistic function
+        keep, reset, turned = gates[:, :STATE], gates[:, STATE:], turned[:, 2 * STATE :]
+        new = np.tanh(x[:, 2 * STATE :] + reset * turned)
+        kept.append((h, keep, reset, new, turned, after := new + keep * (h - new)))
+        h = after
+    return h, kept
+
+
+def _flat(rows: np.ndarray, active: np.ndarray) -> np.ndarray:
+    """The active places of a window, step by step."""
+    return np.concatenate([row[:n] for row, n in zip(rows, active)])
 
 
 def train(w: dict, texts: list[np.ndarray]) -> dict:
-    """Truncated backpropagation: the state goes on from window to window,
-    gradients end at the window's start. Steps are scaled as by Adam."""
+    """Truncated backpropagation: the state goes on from window to window to
+    the end of its text, gradients end at the window's start. Steps are scaled
+    as by Adam."""
     w = {k: v.copy() for k, v in w.items()}
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    steps = 0
-    for at in range(0, len(texts), TEXTS):
-        h = np.zeros((TEXTS, STATE), np.float32)
-        for inputs, codes, active in _windows(sorted(texts[at : at + TEXTS], key=len, reverse=True)):
-            g, kept, states = {k: np.zeros_like(v) for k, v in w.items()}, [], []
-            for t, n in enumerate(active):
-                h, memory = _step(w, inputs[t, :n], h[:n])
-                kept.append(memory)
-                states.append(h)
-            _, back = _outputs(w, np.concatenate(states), np.concatenate([codes[t, :n] for t, n in enumerate(active)]), g)
-            back, later = np.split(back, np.cumsum(active)[:-1]), np.zeros((0, STATE), np.float32)
-            for t in reversed(range(len(active))):
-                old, keep, reset, new, turned = kept[t]
-                d = back[t]
-                d[: len(later)] += later
-                d_new = d * (1 - keep) * (1 - new**2)
-                d_gates = np.concatenate([d * (old - new) * keep * (1 - keep), d_new * turned * reset * (1 - reset), d_new], 1)
-                np.add.at(g["gates"], inputs[t, : active[t]], d_gates)
-                d_gates[:, 2 * STATE :] *= reset
-                g["turn"] += old.T @ d_gates
-                later = d * keep + d_gates @ w["turn"].T
-            steps += 1
-            for k, grad in g.items():
-                grad /= TEXTS * WINDOW
-                mean[k] += 0.1 * (grad - mean[k])
-                square[k] += 0.01 * (grad**2 - square[k])
-                w[k] -= RATE * (mean[k] / (1 - 0.9**steps)) / (np.sqrt(square[k] / (1 - 0.99**steps)) + 1e-6)
+    lanes = Lanes(texts)
+    h = np.zeros((LANES, STATE), np.float32)
+    for start, inputs, codes, active in lanes.windows():
+        g = {k: np.zeros_like(v) for k, v in w.items()}
+        h, kept = _run(w, h, inputs, active)
+        old, keep, reset, new, turned, states = map(np.concatenate, zip(*kept))
+        cuts = np.cumsum(active)[:-1]
+        _, back = _outputs(w, states, _flat(codes, active), g)
+        # What a state's gradient is multiplied by for each gate and the content.
+        content = (1 - keep) * (1 - new**2)
+        slopes = np.concatenate([(old - new) * keep * (1 - keep), content * turned * reset * (1 - reset), content], 1)
+        later, gates = np.zeros((0, STATE), np.float32), []
+        turn = w["turn"].T.copy()
+        for t, (d, slope, k, r) in reversed(list(enumerate(zip(*(np.split(x, cuts) for x in (back, slopes, keep, reset)))))):
+            d[: len(later)] += later
+            gate = slope * np.tile(d, 3)
+            gates.append(gate)
+            through = gate.copy()
+            through[:, 2 * STATE :] *= r
+            later = d * k + through @ turn
+            if (inputs[t] == START).any():
+                later *= inputs[t, : active[t], None] != START
+        gates = np.concatenate(gates[::-1])
+        through = gates.copy()
+        through[:, 2 * STATE :] *= reset
+        g["turn"] += old.T @ through
+        read = _flat(inputs, active)
+        order = np.argsort(read, kind="stable")
+        first = np.flatnonzero(np.r_[True, np.diff(read[order]) != 0])
+        g["gates"][read[order[first]]] = np.add.reduceat(gates[order], first)
+        steps = start // WINDOW + 1
+        for k, grad in g.items():
+            grad /= len(read)
+            mean[k] += 0.1 * (grad - mean[k])
+            square[k] += 0.01 * (grad**2 - square[k])
+            w[k] -= RATE * (mean[k] / (1 - 0.9**steps)) / (np.sqrt(square[k] / (1 - 0.99**steps)) + 1e-6)
     return w
 
 
 def log_chances(w: dict, texts: list[np.ndarray]) -> np.ndarray:
     """The natural log chance of each whole text of codes."""
-    order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-    total, h = np.zeros(len(texts)), np.zeros((len(texts), STATE), np.float32)
-    for inputs, codes, active in _windows([texts[i] for i in order]):
-        states = []
-        for t, n in enumerate(active):
-            h, _ = _step(w, inputs[t, :n], h[:n])
-            states.append(h)
-        found, _ = _outputs(w, np.concatenate(states), np.concatenate([codes[t, :n] for t, n in enumerate(active)]))
-        for part in np.split(found, np.cumsum(active)[:-1]):
-            total[: len(part)] += part
-    out = np.empty(len(texts))
-    out[order] = total
-    return out
+    lanes = Lanes(texts)
+    h, logs = np.zeros((LANES, STATE), np.float32), np.zeros(lanes.codes.shape, np.float32)
+    for start, inputs, codes, active in lanes.windows():
+        h, kept = _run(w, h, inputs, active)
+        found, _ = _outputs(w, np.concatenate([k[-1] for k in kept]), _flat(codes, active))
+        for t, part in enumerate(np.split(found, np.cumsum(active)[:-1]), start):
+            logs[t, : len(part)] = part
+    return np.array([logs[a : a + n, lane].sum(dtype=float) for lane, a, n in zip(lanes.lane, lanes.first, lanes.sizes)])
 
 
 def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> dict:
@@ -235,19 +280,28 @@ def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> dict:
     for part in range(PARTS if vocabulary.tokens else 0):
 
         def local(batches: Iterator[pa.RecordBatch], w=w) -> Iterator[pa.RecordBatch]:
-            trained, read = w, 0
+            read, texts, words = 0, [], 0
             for batch in batches:
-                trained = train(trained, [np.frombuffer(t.as_py(), np.int16) for t in batch["codes"]])
-                read += batch.num_rows
+                for text in batch["codes"]:
+                    texts.append(np.frombuffer(text.as_py(), np.int16))
+                    read, words = read + 1, words + len(texts[-1])
+                    if words > PORTION:
+                        w, texts, words = train(w, texts), [], 0
             if read:
-                flat = np.concatenate([v.ravel() for v in trained.values()]).astype(float)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * read), pa.array(np.full(len(flat), read))], ["i", "x", "n"])
-
-        sums = coded.where(F.col("part") == part).select("codes").mapInArrow(local, "i long, x double, n long").groupBy("i").agg((F.sum("x") / F.sum("n")).alias("x"))
-        flat = sums.orderBy("i").toPandas()["x"].to_numpy(np.float32)
-        if len(flat):
+                w = train(w, texts) if texts else w
+                flat = np.concatenate([v.ravel() for v in w.values()])
+                blocks = [flat[i : i + BLOCK] for i in range(0, len(flat), BLOCK)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int64()), pa.array(blocks, pa.list_(pa.float32())), pa.array([read] * len(blocks), pa.int64())], ["i", "x", "n"])
+
+        def mean(weights: pa.Table) -> pa.Table:
+            x = np.average(np.stack(weights["x"].to_pylist()), axis=0, weights=weights["n"].to_numpy())
+            return pa.table({"i": weights["i"][:1], "x": pa.array([x], pa.list_(pa.float32()))})
+
+        trained = coded.where(F.col("part") == part).select("codes").mapInArrow(local, "i long, x array<float>, n long")
+        blocks = trained.groupBy("i").applyInArrow(mean, "i long, x array<float>").orderBy("i").toArrow()["x"].to_pylist()
+        if blocks:
             cuts = np.cumsum([v.size for v in w.values()])[:-1]
-            w = {k: x.reshape(v.shape) for (k, v), x in zip(w.items(), np.split(flat, cuts))}
+            w = {k: x.reshape(v.shape) for (k, v), x in zip(w.items(), np.split(np.concatenate(blocks).astype(np.float32), cuts))}
     return w
 
 

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -27,11 +28,40 @@ def test_gradients_match_differences(monkeypatch):
         assert np.sign(slope) == np.sign(moved[name][at]), (name, at)
 
 
+def test_lanes_hold_every_text_once(monkeypatch):
+    monkeypatch.setattr(lm, "LANES", 5)
+    rng = np.random.default_rng(2)
+    texts = [rng.integers(0, 1000, n).astype(np.int16) for n in [1, 1, 70, 3, 40, 33, 8, 65, 2, 90, 31]]
+    lanes = lm.Lanes(texts)
+    for text, lane, first in zip(texts, lanes.lane, lanes.first):
+        assert (lanes.codes[first : first + len(text), lane] == text).all()
+        assert (lanes.inputs[first : first + len(text), lane] == np.r_[lm.START, text[:-1]]).all()
+    assert lanes.active.sum() == sum(map(len, texts)) and lanes.codes.size < 1.5 * lanes.active.sum()
+    w = {k: v.astype(float) for k, v in lm.Vocabulary.start_weights(made_up_counts()).items()}
+    w["classes"] += rng.normal(0, 1, w["classes"].shape)
+    alone = [lm.log_chances(w, [text])[0] for text in texts]  # no state goes on into the next text
+    assert np.allclose(lm.log_chances(w, texts), alone, rtol=1e-4)
+
+
+def made_up_counts():
+    counts = lm.Vocabulary.__new__(lm.Vocabulary)
+    counts.counts, counts.tail_mass = np.arange(1, 1001)[::-1].astype(float), np.full(lm.TAIL, 9.0)
+    return counts
+
+
+def test_held_out_documents(spark, tmp_path):
+    docs = documents(spark, [f"word{i % 3}" for i in range(60)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = lm.document_likelihoods(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows if r.held_out} == {i for i in range(60) if crc32(str(i).encode()) % 7 == 2}
+    assert rows[0].train_tokens == 2 * sum(not r.held_out for r in rows)
+
+
 def test_scores(spark, monkeypatch):
     """Documents in two small languages made up for the test: the state tells
     which one a text is in, which single word counts cannot."""
     monkeypatch.setattr(lm, "PARTS", 3)
-    monkeypatch.setattr(lm, "TEXTS", 4)  # few texts, so smaller steps through them
+    monkeypatch.setattr(lm, "LANES", 4)  # few texts, so smaller steps through them
     monkeypatch.setattr(lm, "COMMON", 20)
     rng = random.Random(6)
     words = [[f"{p}{i}" for i in range(30)] for p in ("ka", "zu")]
