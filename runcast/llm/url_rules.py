@@ -1,14 +1,19 @@
 """URL filters: given rules first, then association rules mined from them.
 
-URLs that a given rule judges are labelled examples. FP-growth finds the
-combinations of URL tokens that come with a block label often enough and
-almost always; a URL that no given rule fits is blocked if it holds all tokens
-of such a combination. An index from tokens to combinations finds them without
-testing each URL against each combination.
+URLs that a given rule judges are labelled examples. So are those that a rule
+passes over: one that blocks a folder of a host says that the host's other
+folders need no block. FP-growth finds the combinations of URL tokens that come
+with a block label often enough and almost always; a URL that no given rule
+fits is blocked if it holds all tokens of such a combination.
+Only the smallest combinations are kept, for a larger one blocks nothing more.
+An index from tokens to combinations finds them without testing each URL
+against each combination.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
@@ -39,11 +44,22 @@ def given_rule(rules: list[tuple[str, str, str]]) -> Column:
     ``path``, or null."""
     found = F.lit(None).cast("struct<rule: string, verdict: string>")
     for host, path, verdict in sorted(rules, key=lambda r: len(r[0] + r[1])):
-        fits = ((F.col("host") == host) | F.col("host").endswith("." + host)) & F.col("path").startswith(path)
+        fits = _on_host(host) & F.col("path").startswith(path)
         found = F.when(fits, F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(found)
     return found
 
 
+def _on_host(host: str) -> Column:
+    return (F.col("host") == host) | F.col("host").endswith("." + host)
+
+
+def example_label(rules: list[tuple[str, str, str]]) -> Column:
+    """What ``host``, ``path`` and their ``given`` rule teach: its verdict,
+    ``allow`` if a rule blocks other folders of the host only, or null."""
+    passed = reduce(or_, [_on_host(host) for host, _, verdict in rules if verdict == "block"], F.lit(False))
+    return F.coalesce("given.verdict", F.when(passed, "allow"))
+
+
 def _tokens() -> Column:
     """The labels of the host and the folders and file ending of the path."""
     host = F.transform(F.split("host", r"\."), lambda x: F.concat(F.lit("host "), x))
@@ -53,14 +69,24 @@ def _tokens() -> Column:
     return F.array_distinct(F.filter(F.concat(host, folders, ending), lambda x: ~x.endswith(" ")))
 
 
+def smallest_rules(rules: DataFrame) -> DataFrame:
+    """``rules`` (``rule_id``, ``tokens``) without those that hold all tokens
+    of another one."""
+    index = rules.select("rule_id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    larger = index.select(F.col("rule_id").alias("larger"), F.col("size").alias("of"), "token")
+    held = index.join(larger, "token").where("size < of").groupBy("rule_id", "larger").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    return rules.join(held.where("n = size").select(F.col("larger").alias("rule_id")), "rule_id", "left_anti")
+
+
 def mine_rules(labelled: DataFrame) -> DataFrame:
     """``labelled`` has ``tokens`` and ``verdict``. Returns one row for each
     ``token`` of a rule: ``rule_id`` and the rule's ``size`` in tokens."""
     label = F.when(F.col("verdict") == "block", F.array(F.lit(BLOCK))).otherwise(F.array().cast("array<string>"))
     model = FPGrowth(itemsCol="items", minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(labelled.select(F.concat("tokens", label).alias("items")))
     rules = model.associationRules.where(F.col("consequent")[0] == BLOCK).select(F.array_sort("antecedent").alias("tokens"))
-    rules = rules.select(F.xxhash64("tokens").alias("rule_id"), F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    return cut_lineage(rules)  # written, so that its size is known when it is joined
+    rules = smallest_rules(cut_lineage(rules.select(F.xxhash64("tokens").alias("rule_id"), "tokens")))
+    # Written, so that its size is known when it is joined.
+    return cut_lineage(rules.select("rule_id", F.size("tokens").alias("size"), F.explode("tokens").alias("token")))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None) -> DataFrame:
@@ -69,9 +95,10 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
     rule that decided, or null) and ``verdict``."""
     host, path = host_and_path(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
-    judged = split.withColumn("given", given_rule(GIVEN_RULES if rules is None else rules))
+    rules = GIVEN_RULES if rules is None else rules
+    judged = split.withColumn("given", given_rule(rules))
     places = cut_lineage(judged.groupBy("host", "path").agg(F.first("given").alias("given"), F.count("*").alias("n")).withColumn("tokens", _tokens()))
-    index = mine_rules(places.where("given is not null").select("tokens", "given.verdict"))
+    index = mine_rules(places.select("tokens", example_label(rules).alias("verdict")).where("verdict is not null"))
     held = places.where("given is null").select("host", "path", F.explode("tokens").alias("token")).join(index, "token")
     blocked = held.groupBy("host", "path", "rule_id").agg(F.count("*").alias("n"), F.first("size").alias("size")).where("n = size").select("host", "path", F.lit(True).alias("mined")).distinct()
     return judged.join(blocked, ["host", "path"], "left").select(

@@ -1,4 +1,6 @@
+import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -42,3 +44,21 @@ def test_given_rules_then_mined_ones(spark):
     assert rows[84][:3] == ("x.net", "", None) and rows[85] == ("net", "/", "net/", "block")
     assert rows[86] == ("a.org", "/fr/1", "org/fr/", "allow") and rows[87][2] is None
     assert url_rules.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_a_blocked_folder_does_not_block_its_host(spark):
+    urls = [f"http://h{i % 4}.example.com/{folder}/{i}" for i in range(60) for folder in ("de", "en")] + [f"http://h.org/{folder}/{i}" for i in range(9) for folder in ("de", "en")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {(r.host.split(".")[-1], r.path[:4], r.verdict) for r in url_rules.judge_urls(pages).collect()}
+    assert verdicts == {("com", "/de/", "block"), ("com", "/en/", "allow"), ("org", "/de/", "block"), ("org", "/en/", "allow")}
+
+
+def test_larger_rules_block_nothing_more(spark):
+    rng = random.Random(3)
+    rules = {i: sorted(rng.sample("abcdefg", rng.randint(1, 4))) for i in range(12)}
+    rules = {i: t for i, t in rules.items() if t not in [rules[k] for k in range(i)]}
+    small = {r.rule_id: set(r.tokens) for r in url_rules.smallest_rules(spark.createDataFrame(list(rules.items()), "rule_id long, tokens array<string>")).collect()}
+    assert set(small) == {i for i, t in rules.items() if not any(set(u) < set(t) for u in rules.values())}
+    for size in range(8):
+        for held in combinations("abcdefg", size):
+            assert any(t <= {*held} for t in small.values()) == any({*t} <= {*held} for t in rules.values())
