@@ -1,8 +1,9 @@
 """Quality rules whose thresholds follow the corpus.
 
 Fixed cutoffs suit one language and one source and misjudge the others. Here
-each rule's cutoff comes from the quantiles of its measure among the documents
-of the same language and source. The quantiles are kept as mergeable sketches:
+each rule's cutoff comes from the upper quantiles of its measure among the
+documents of the same language and source: it lies in the widest gap between
+them, where outliers part from the rest. The quantiles are kept as mergeable sketches:
 one pass builds a sketch for each language and source, and merging them gives
 those of the whole language and of the corpus, which judge groups too small to
 speak for themselves.
@@ -24,7 +25,7 @@ WINDOW = 5
 GROUP_DOCUMENTS = 200
 SYMBOLS = b"#*$%&|<>"
 SPACES, INNER_BYTES = b" \t\n\v\f\r", bytes(range(0x80, 0xC0))
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -55,16 +56,16 @@ def _count(text: bytes) -> tuple[int, ...]:
         len(words),
         len(text.translate(None, SPACES + INNER_BYTES)),
         len(text) - len(text.translate(None, SYMBOLS)),
-        len(lines),
         len(lines) - len(set(lines)),
         _repeated_words(words),
+        len(lines),
     )
 
 
 def text_counts(text: Column | str) -> Column:
     """A struct of the counts in ``COUNTS`` for a text column: words, code
-    points in words, symbol characters, lines with a word, those that repeat an
-    earlier line, and words in repeated windows. Null counts as empty."""
+    points in words, symbol characters, lines that repeat an earlier one, words
+    in repeated windows, and lines with a word. Null counts as empty."""
 
     def count(texts: pa.Array) -> pa.Array:
         rows = np.array([_count(t.as_py()) for t in texts], np.int64).reshape(-1, len(COUNTS))
@@ -74,10 +75,10 @@ def text_counts(text: Column | str) -> Column:
     return F.arrow_udf(count, f"struct<{kind}>", F.ArrowUDFType.SCALAR).asNondeterministic()(as_bytes(text))
 
 
-#: Per measure: the slack that every group gets beyond its quartiles.
-SLACK = {"symbol_share": 0.02, "word_length": 4.0, "dup_line_share": 0.4}
-#: Times the distance between the quartiles that a measure may lie beyond them.
-REACH = 4
+#: A limit is sought between the quantiles at these ranks.
+TAIL = [0.9 + i / 100 for i in range(11)]
+#: Size of the sketches; ranks are right to about 0.3%.
+SKETCH = 1000
 
 
 def _measures() -> dict[str, Column]:
@@ -94,37 +95,42 @@ def _base_failed() -> Column:
     return (F.col("counts.n_words") < 10) | (100 * F.col("counts.n_repeat_words") > 20 * F.col("counts.n_words"))
 
 
-def _quartiles(sketches: DataFrame) -> list[Column]:
-    """For each measure, a struct of its quartiles, and the sketched rows."""
-    points = {"low": 0.25, "high": 0.75}
-    quartiles = [
-        F.struct(*[F.kll_sketch_get_quantile_double(m, F.lit(p)).alias(k) for k, p in points.items()]).alias(m) for m in SLACK
-    ]
-    return [*quartiles, F.kll_sketch_get_n_double(next(iter(SLACK))).alias("n")]
+def tail_limit(quantiles: Column) -> Column:
+    """The middle of the widest gap between neighbouring values of a rising
+    array. Values past it stand apart from the rest of their group."""
+    gap = lambda i: F.struct((quantiles[i] - quantiles[i - 1]).alias("gap"), ((quantiles[i] + quantiles[i - 1]) / 2).alias("limit"))
+    return F.array_max(F.transform(F.sequence(F.lit(1), F.lit(len(TAIL) - 1)), gap))["limit"]
+
+
+def _limits(sketches: DataFrame) -> list[Column]:
+    """The limit of each measure, and the sketched rows ``n``."""
+    quantiles = {m: F.array(*[F.kll_sketch_get_quantile_double(m, F.lit(p)) for p in TAIL]) for m in _measures()}
+    return [*[tail_limit(q).alias(m) for m, q in quantiles.items()], F.kll_sketch_get_n_double(next(iter(quantiles))).alias("n")]
 
 
 def group_limits(counted: DataFrame) -> DataFrame:
     """``counted`` has ``lang``, ``source`` and the struct ``counts``. Returns
-    ``lang``, ``source`` (nulls are groups of their own) and for each measure
-    a struct of the quartiles that judge the group: its own, those of its
-    language or those of all, whichever is the first with enough documents."""
+    ``g_lang``, ``g_source`` (nulls are groups of their own) and for each
+    measure the limit of the group: its own, that of its language or that of
+    all, whichever is the first with enough documents."""
+    measures = list(_measures())
     sound = counted.where(~_base_failed()).select("lang", "source", *[v.alias(k) for k, v in _measures().items()])
-    sketches = cut_lineage(sound.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(m).alias(m) for m in SLACK]))
-    merged = [F.kll_merge_agg_double(m).alias(m) for m in SLACK]
+    sketches = cut_lineage(sound.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(m, F.lit(SKETCH)).alias(m) for m in measures]))
+    merged = [F.kll_merge_agg_double(m).alias(m) for m in measures]
     by_lang = sketches.groupBy(F.col("lang").alias("of_lang")).agg(*merged)
-    by_lang = by_lang.select("of_lang", F.struct(*_quartiles(by_lang)).alias("by_lang"))
+    by_lang = by_lang.select("of_lang", F.struct(*_limits(by_lang)).alias("by_lang"))
     whole = sketches.agg(*merged)
-    whole = whole.select(*_quartiles(whole)).first() if sketches.take(1) else None
-    own = sketches.select("lang", "source", F.struct(*_quartiles(sketches)).alias("own"))
+    whole = whole.select(*_limits(whole)).first() if sketches.take(1) else None
+    own = sketches.select("lang", "source", F.struct(*_limits(sketches)).alias("own"))
     both = own.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
 
     def chosen(measure: str) -> Column:
-        overall = F.struct(*[F.lit(whole[measure][k] if whole else None).cast("double").alias(k) for k in ("low", "high")])
         first = F.when(F.col("own.n") >= GROUP_DOCUMENTS, F.col(f"own.{measure}"))
-        return first.when(F.col("by_lang.n") >= GROUP_DOCUMENTS, F.col(f"by_lang.{measure}")).otherwise(overall).alias(measure)
+        first = first.when(F.col("by_lang.n") >= GROUP_DOCUMENTS, F.col(f"by_lang.{measure}"))
+        return first.otherwise(F.lit(whole[measure] if whole else None).cast("double")).alias(measure)
 
     # Written, so that its size is known when it is joined.
-    return cut_lineage(both.select(F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), *map(chosen, SLACK)))
+    return cut_lineage(both.select(F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), *map(chosen, measures)))
 
 
 def _judge(counted: DataFrame, limits: DataFrame) -> DataFrame:
@@ -132,9 +138,7 @@ def _judge(counted: DataFrame, limits: DataFrame) -> DataFrame:
     same = F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("source").eqNullSafe(F.col("g_source"))
     passed = F.lit(True)
     for name, value in _measures().items():
-        low, high = F.col(f"{name}.low"), F.col(f"{name}.high")
-        room = REACH * (high - low) + SLACK[name]
-        passed &= F.coalesce(value.between(low - room, high + room), F.lit(True))
+        passed &= F.coalesce(value <= F.col(name), F.lit(True))
     return counted.join(limits, same, "left").select(
         *counted.columns, _base_failed().alias("base_failed"), (~_base_failed() & passed).alias("kept")
     )

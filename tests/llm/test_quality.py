@@ -20,7 +20,9 @@ def test_counts_match_their_definition(spark):
     rng = random.Random(1)
     texts = [" ".join(rng.choice(["a", "bé", "c|", "d\n", "\t", "\x1c"]) for _ in range(rng.randint(0, 60))) for _ in range(200)]
     texts += [None, "", " \n\n", "x y\nx y\nx y\n", "☃ " * 30_000]
-    rows = quality.quality_verdicts(documents(spark, texts)).collect()
+    verdicts = quality.quality_verdicts(documents(spark, texts))
+    assert verdicts.columns[:6] == ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    rows = verdicts.collect()
     assert len(rows) == len(texts)
     for r in rows:
         want = brute_counts(texts[r.doc_id])
@@ -53,6 +55,28 @@ def test_pages_of_repeated_lines_fail(spark):
     assert {r.doc_id for r in quality.quality_verdicts(documents(spark, texts)).where("kept").collect()} == {*range(20)}
 
 
+def test_each_measure_has_a_limit_for_each_group(spark, monkeypatch):
+    """Two sources made up for the test, with outliers of each kind: what
+    stands apart in one is usual in the other."""
+    monkeypatch.setattr(quality, "GROUP_DOCUMENTS", 50)
+    rng = random.Random(4)
+
+    def text(length, symbols, repeats):
+        words = ["".join(rng.choice("abcdefgh") for _ in range(length)) for _ in range(60)]
+        words = [w + "|" * symbols for w in words]
+        lines = [" ".join(words[i : i + 6]) for i in range(0, 60, 6)]
+        return "\n".join(lines + ["More here"] * (repeats + 1))
+
+    usual = {"a": (5, 0, 0), "b": (9, 2, 3)}
+    odd = {"a": [(9, 0, 0), (5, 2, 0), (5, 0, 3)], "b": [(15, 2, 3), (9, 6, 3), (9, 2, 6)]}
+    docs = [documents(spark, [(1000 * k + i, text(*usual[s])) for i in range(97)] + [(1000 * k + 100 + i, text(*o)) for i, o in enumerate(odd[s])], source=s) for k, s in enumerate("ab")]
+    docs = docs[0].union(docs[1])
+    a, b = quality.group_limits(docs.select("lang", "source", quality.text_counts("text").alias("counts"))).orderBy("g_source").collect()
+    assert all(a[m] < b[m] for m in quality._measures())
+    rejected = {r.doc_id for r in quality.quality_verdicts(docs).where("not kept and not base_failed").collect()}
+    assert rejected == {100, 101, 102, 1100, 1101, 1102}
+
+
 def test_empty_table(spark):
     assert quality.quality_verdicts(documents(spark, [])).count() == 0
     assert quality.drop_low_quality(documents(spark, [None, "x"])).count() == 0
