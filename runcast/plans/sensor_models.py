@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runcast.operators import boosting
 from runcast.plans.sensors import (
     clean_panel_wide,
     correlated_columns,
@@ -186,51 +187,41 @@ def extra_trees_classes(spark: SparkSession, root: str) -> DataFrame:
     return extra_classes(SensorData(spark, root))[0]
 
 
-def one_vs_rest_boosted(train: DataFrame, test: DataFrame, classes: list[int], depth: int = 3, step: float = 0.1,
-                        rounds: int = BOOSTING_ROUNDS, parallelism: int = 8) -> DataFrame:
-    """Per-row class probabilities from one boosted binary model per class,
-    normalised across classes.  The per-class fits are independent and run
-    concurrently; scoring applies every class model in one pass over the
-    test rows and normalises within the row, so it needs no shuffle."""
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.functions import vector_to_array
+class BinnedRows:
+    """Training rows with binned features for boosting; ``fold`` is null for
+    all rows if they have none."""
+
+    def __init__(self, train: DataFrame, classes: list[int]):
+        self.classes, self.size = classes, train.select(F.max(F.size("features"))).head()[0] or 0
+        self.edges = boosting.bin_edges(train, self.size)
+        fold = F.col("fold") if "fold" in train.columns else F.lit(None)
+        idx = F.array_position(F.array(*[F.lit(int(c)) for c in classes]), F.col("label")) - 1
+        self.rows = train.select(boosting.binned("features", self.edges).alias("bins"), idx.alias("idx"), fold.alias("fold"))
+
+    def fit(self, models: list[boosting.Model], rounds: int) -> list[boosting.Model]:
+        return boosting.fit(self.rows, len(self.classes), self.size, models, rounds)
+
+    def scores(self, test: DataFrame, model: boosting.Model) -> DataFrame:
+        """``(unit, time, label, p)`` for every row of ``test`` and class."""
+        probs = boosting.score(boosting.binned("features", self.edges), model)
+        lits = F.array(*[F.lit(int(c)) for c in self.classes])
+        return test.select("unit", "time", F.posexplode(probs).alias("pos", "p")).select("unit", "time", F.element_at(lits, F.col("pos") + 1).alias("label"), "p")
+
 
+def boosted_scores(train: DataFrame, test: DataFrame, classes: list[int], depth: int = 3, step: float = 0.1, rounds: int = BOOSTING_ROUNDS) -> DataFrame:
+    """Per-row probabilities of all classes from one boosted model."""
     if len(classes) < 2:
         return constant_scores(test, classes)
     if not has_features(train):
         return prior_scores(train, test, classes)
-    train = indexed(train, classes)
-
-    def one(i: int):
-        data = train.withColumn("bin", (F.col("idx") == float(i)).cast("double"))
-        return GBTClassifier(
-            labelCol="bin", featuresCol="vec", maxIter=rounds, maxDepth=depth, stepSize=step, seed=SEED + i
-        ).fit(data)
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(classes)))) as pool:
-        models = list(pool.map(one, range(len(classes))))
-    scored = vectors(test)
-    for i, model in enumerate(models):
-        model.setProbabilityCol(f"_prob{i}").setRawPredictionCol(f"_raw{i}").setPredictionCol(f"_pred{i}")
-        scored = model.transform(scored).withColumn(f"_p{i}", vector_to_array(f"_prob{i}")[1]).drop(
-            f"_prob{i}", f"_raw{i}", f"_pred{i}"
-        )
-    probs = F.array(*[F.col(f"_p{i}") for i in range(len(classes))])
-    total = F.aggregate(probs, F.lit(0.0), lambda acc, x: acc + x)
-    uniform = F.lit(1.0 / len(classes))
-    lits = F.array(*[F.lit(int(c)) for c in classes])
-    return scored.select(
-        "unit", "time", F.posexplode(probs).alias("pos", "raw"), total.alias("total")
-    ).select(
-        "unit", "time", F.element_at(lits, F.col("pos") + 1).alias("label"),
-        F.when(F.col("total") > 0, F.col("raw") / F.col("total")).otherwise(uniform).alias("p"),
-    )
+    data = BinnedRows(train, classes)
+    return data.scores(test, data.fit([boosting.Model(depth, step)], rounds)[0])
 
 
 def boosted(data: SensorData) -> DataFrame:
     train = cut_lineage(data.trainable())
     classes = classes_of(train)
-    return unit_mean_normalised(one_vs_rest_boosted(train, data.scoring(), classes))
+    return unit_mean_normalised(boosted_scores(train, data.scoring(), classes))
 
 
 def boosted_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -377,7 +368,7 @@ def held_out_scores(rows: DataFrame, folds: int = 5) -> DataFrame:
             "extra_trees": unit_mean_normalised(
                 fit_score_forest(train, test, classes, bootstrap=False, subset="sqrt", seed=SEED + 1)[0]
             ),
-            "boosted": unit_mean_normalised(one_vs_rest_boosted(train, test, classes)),
+            "boosted": unit_mean_normalised(boosted_scores(train, test, classes)),
         }
         for model, probs in scored.items():
             total = F.sum("prob").over(Window.partitionBy("unit"))
@@ -421,9 +412,10 @@ def trajectories(wide: DataFrame, kept: list[str], length: int = 60) -> DataFram
 
 
 def cluster_units(traj: DataFrame, max_k: int = 100, seed: int = 7, restarts: int = 3) -> DataFrame:
-    """k-means over trajectories, k = min(max_k, units); the best of a few
-    seeded restarts; run to a fixed point so every unit is nearest its own
-    cluster mean."""
+    """k-means over trajectories; the best of a few seeded restarts, each run
+    until no unit changes its cluster. There are ``max_k`` clusters, or half
+    as many as units if there are no more than ``max_k`` of these, so that units
+    share clusters at every size."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
@@ -433,24 +425,21 @@ def cluster_units(traj: DataFrame, max_k: int = 100, seed: int = 7, restarts: in
         return vec.select("type", "unit", F.lit(None).cast("int").alias("cluster")).limit(0)
     # Identical trajectories cannot seed separate clusters; k never exceeds
     # the number of distinct trajectories (cluster numbers stay within 1..k).
-    k = min(max_k, n, vec.select("trajectory").distinct().count())
+    k = min(max_k if n > max_k else -(-n // 2), vec.select("trajectory").distinct().count())
     if k < 2:
         return vec.select("type", "unit", F.lit(1).alias("cluster"))
     best = None
     for r in range(restarts):
-        model = KMeans(k=k, seed=seed + r, featuresCol="vec", maxIter=300, tol=0.0).fit(vec)
+        steps, model = 100, None
+        while model is None or model.summary.numIter >= steps:  # it was still moving
+            steps *= 4
+            model = KMeans(k=k, seed=seed + r, featuresCol="vec", maxIter=steps, tol=0.0).fit(vec)
         cost = model.summary.trainingCost
         if best is None or cost < best[1]:
             best = (model, cost)
     return best[0].transform(vec).select("type", "unit", (F.col("prediction") + 1).cast("int").alias("cluster"))
 
 
-def trajectory_cluster_table(spark: SparkSession, root: str) -> DataFrame:
-    pan = panel(spark, root)
-    wide, kept = clean_panel_wide(pan)
-    return cluster_units(trajectories(wide, kept))
-
-
 def trajectory_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Units grouped by the shape of their 59-step distance trajectory; also
     writes the report of runs without a complete 60-row grid."""
@@ -584,7 +573,7 @@ def sensor_classification_end_to_end(spark: SparkSession, root: str) -> DataFram
     models = {
         "forest": unit_max(rf_rows),
         "extra_trees": unit_mean_normalised(et_rows),
-        "boosted": unit_mean_normalised(one_vs_rest_boosted(train, test, classes)),
+        "boosted": unit_mean_normalised(boosted_scores(train, test, classes)),
     }
     parts = []
     for name, df in models.items():
@@ -660,37 +649,27 @@ def unit_log_loss(rows: DataFrame, truth: DataFrame) -> float:
 def tune_boosting(spark: SparkSession, root: str, depths=(3, 5, 7), steps=(0.05, 0.1, 0.3),
                   folds: int = 5, rounds: int = BOOSTING_ROUNDS) -> DataFrame:
     """Boosting depth and step size chosen by unit-fold cross-validated
-    multiclass log loss.  The 9 x 5 (setting, fold) fits are independent
-    and run concurrently."""
+    multiclass log loss. The models of all settings and folds grow together, in
+    the same passes over the rows."""
     data = SensorData(spark, root)
     train = cut_lineage(unit_folds(data.trainable(), folds))
     classes = classes_of(train)
-
-    def one(task):
-        depth, step, k = task
-        fit_rows = train.where(F.col("fold") != k)
-        held = train.where(F.col("fold") == k)
-        truth = held.select("unit", "label").distinct()
-        if truth.limit(1).count() == 0:
-            return depth, step, None
-        present = classes_of(fit_rows)
-        rows = one_vs_rest_boosted(
-            fit_rows.drop("fold"), held.select("unit", "time", "features"), present,
-            depth=depth, step=step, rounds=rounds, parallelism=1,
-        )
-        return depth, step, unit_log_loss(rows, truth)
-
-    tasks = [(d, s, k) for d in depths for s in steps for k in range(folds)]
-    # Each fit is a chain of small jobs; running more of them side by side
-    # than there are cores keeps the cluster busy while the driver plans.
-    workers = min(len(tasks), max(8, 2 * spark.sparkContext.defaultParallelism))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        results = list(pool.map(one, tasks))
+    settings = [(d, s) for d in depths for s in steps]
+    held = small_values(train, "fold")
+    models = [boosting.Model(d, s, k) for d, s in settings for k in held]
+    if len(classes) > 1 and has_features(train) and len(held) > 1:
+        binned = BinnedRows(train, classes)
+        binned.fit(models, rounds)
+        scores = lambda m: binned.scores(train.where(F.col("fold") == m.held_out), m)
+    else:  # nothing to learn: the frequencies of the other folds
+        scores = lambda m: prior_scores(train.where(F.col("fold") != m.held_out), train.where(F.col("fold") == m.held_out), classes)
+    truth = unit_classes(train).withColumnRenamed("true_label", "label")
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        losses = list(pool.map(lambda m: unit_log_loss(scores(m), truth.join(train.where(F.col("fold") == m.held_out).select("unit").distinct(), "unit")), models))
     table = []
-    for d in depths:
-        for s in steps:
-            losses = [r[2] for r in results if r[0] == d and r[1] == s and r[2] is not None]
-            table.append((int(d), float(s), sum(losses) / len(losses) if losses else None))
+    for i, (d, s) in enumerate(settings):
+        found = losses[i * len(held) : (i + 1) * len(held)]
+        table.append((int(d), float(s), sum(found) / len(found) if found else None))
     ranked = sorted([t for t in table if t[2] is not None], key=lambda t: (t[2], t[0], t[1]))
     best = ranked[0][:2] if ranked else None
     out = [(d, s, loss, (d, s) == best) for d, s, loss in table]

@@ -47,8 +47,8 @@ def test_trajectory_clusters_laws(spark, sf001):
     assert all(len(v) == 59 for v in traj.values())
     clusters = {(r.type, r.unit): r.cluster for r in sm.trajectory_clusters(spark, sf001).collect()}
     assert set(clusters) == set(traj)
-    k = min(100, len(traj))
-    assert all(1 <= c <= k for c in clusters.values())
+    k = 100 if len(traj) > 100 else (len(traj) + 1) // 2
+    assert set(clusters.values()) == set(range(1, k + 1))
     means = {c: np.mean([traj[u] for u in traj if clusters[u] == c], axis=0) for c in set(clusters.values())}
     for u, v in traj.items():
         own = ((v - means[clusters[u]]) ** 2).sum()
