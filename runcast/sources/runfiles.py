@@ -17,14 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: A comma outside quotes.
-COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: A value after its comma: quoted parts, which may hold commas, and others.
+VALUE = r',((?:"[^"]*+"|[^,"]++|")*+)'
 
 
 def _values(line: Column) -> Column:
     """The values of a CSV line, without the quotes around them."""
     bare = lambda x: F.when(x.rlike(r'(?s)^".*"$'), F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x)
-    return F.transform(F.split(line, COMMA, -1), bare)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(VALUE), F.lit(1)), bare)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def read_run_files(

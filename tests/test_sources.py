@@ -1,9 +1,12 @@
 import os
 import tempfile
+from time import perf_counter
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runcast.plans.sensors import sensor_panel
+from runcast.sources import runfiles
 from runcast.sources.runfiles import read_run_files
 
 SCHEMA = T.StructType([
@@ -48,3 +51,23 @@ def test_values_follow_each_files_own_header(spark, tmp_path):
     (tmp_path / "train/3.csv").write_text("b,time\nNA,9\n")
     rows = read_run_files(spark, str(tmp_path), SCHEMA).orderBy("time").select("time", "a", "b").collect()
     assert [tuple(r) for r in rows] == [(0, 1.5, 'x, "y"'), (7, 2.5, " z "), (9, None, None)]
+
+
+def test_csv_lines_are_split_outside_quotes(spark):
+    lines = {
+        "a,b": ["a", "b"], "": [""], ",": ["", ""], ",a,": ["", "a", ""], '"a,b",c': ["a,b", "c"], '"a ""b"", c",': ['a "b", c', ""],
+        '"",x': ["", "x"], 'a"b,c': ['a"b', "c"], '"' + "x," * 20_000 + '",y': ["x," * 20_000, "y"],
+    }
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select("line", runfiles._values(F.col("line")).alias("values")).collect()
+    assert {r.line: r["values"] for r in rows} == lines
+
+
+def test_wide_lines_take_time_in_proportion(spark):
+    def seconds(columns):
+        lines = spark.range(200).select(F.concat(F.lit('"t",'), F.repeat(F.lit("1.5,"), F.lit(columns))).alias("line"))
+        start = perf_counter()
+        assert lines.agg(F.sum(F.size(runfiles._values(F.col("line"))))).first()[0] == 200 * (columns + 2)
+        return perf_counter() - start
+
+    seconds(100)
+    assert seconds(20_000) < 12 * seconds(5_000) + 1  # four times the columns; the square would be 16 times
