@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from runcast.functions import hex_color, title_case
 from runcast.operators.kmeans import group_kmeans
 from runcast.session import run_folder
+from runcast.sources.images import image_pixels, read_images
 from runcast.sources.sinks import write_table
 from runcast.sources.tables import read_table
 
@@ -61,6 +62,17 @@ def image_pixel_ingest(spark: SparkSession, root: str) -> DataFrame:
     return write_table(valid, f"{base}/opaque")
 
 
+def image_file_pixels(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of image files, named by their ``image_id``, into one row
+    per pixel. Writes the pixel table, and the report of files that hold no
+    readable image; these do not stop the job."""
+    images = read_images(spark, folder)
+    image_id = F.regexp_extract("path", r"([0-9]+)[.][A-Za-z]+$", 1).try_cast("bigint")
+    base = run_folder(spark, "image_files")
+    images.where("data is null").select("path", image_id.alias("image_id")).write.parquet(f"{base}/unreadable")
+    return write_table(image_pixels(images.withColumn("image_id", image_id), "image_id"), f"{base}/pixels")
+
+
 def color_counts(px: DataFrame) -> DataFrame:
     return px.groupBy("image_id", "r", "g", "b").agg(F.count("*").alias("n"))
 
