@@ -358,6 +358,11 @@ def held_out_scores(rows: DataFrame, folds: int = 5) -> DataFrame:
     other folds (unit modulo ``folds``); each unit's probabilities sum to 1.
     Units whose other folds are empty are left out."""
     fold, parts = F.col("unit") % folds, []
+    every = classes_of(rows)
+    models = [boosting.Model(3, 0.1, k) for k in range(folds)]
+    if grown := len(every) > 1 and has_features(rows):  # those of all folds in the same passes
+        binned = BinnedRows(rows.withColumn("fold", fold), every)
+        binned.fit(models, BOOSTING_ROUNDS)
     for k in range(folds):
         train, test = rows.where(fold != k), rows.where(fold == k)
         if not (train.head(1) and test.head(1)):
@@ -368,7 +373,9 @@ def held_out_scores(rows: DataFrame, folds: int = 5) -> DataFrame:
             "extra_trees": unit_mean_normalised(
                 fit_score_forest(train, test, classes, bootstrap=False, subset="sqrt", seed=SEED + 1)[0]
             ),
-            "boosted": unit_mean_normalised(boosted_scores(train, test, classes)),
+            "boosted": unit_mean_normalised(
+                binned.scores(test, models[k]).where(F.col("label").isin(classes)) if grown else boosted_scores(train, test, classes)
+            ),
         }
         for model, probs in scored.items():
             total = F.sum("prob").over(Window.partitionBy("unit"))
