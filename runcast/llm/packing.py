@@ -37,10 +37,10 @@ CACHED_WORDS = 600_000
 #: one such unit into the next. (The four separators U+001C to U+001F are
 #: white space to Python, but not to the tokenizer.)
 UNIT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
-#: Units that the tokenizer splits after the letters only. Its model takes
-#: these parts directly, once their bytes are written as characters: those that
+#: Units that the tokenizer splits after the letters only. Its model takes the
+#: letters directly, once their bytes are written as characters: those that
 #: show in Latin-1 as they are, the others as the characters from U+0100 on.
-PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTES = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in SHOWN)}
 BLANK = chr(BYTES[ord(" ")])
@@ -56,13 +56,17 @@ class Encoder(dict):
         self.model = self.tokenizer.model
 
     def __missing__(self, unit: str) -> bytes:
-        if plain := PLAIN.fullmatch(unit):
-            word, mark = plain.groups()
-            word = word.replace(" ", BLANK) if word.isascii() else word.encode().decode("latin-1").translate(BYTES)
-            ids = [t.id for t in self.model.tokenize(word)]
+        plain = PLAIN.fullmatch(unit)
+        if plain and plain[2]:
+            found = self[plain[1]] + self[plain[2]]
         else:
-            ids, mark = self.tokenizer.encode(unit, add_special_tokens=False).ids, ""
-        found = self[unit] = struct.pack(f"<{len(ids)}I", *ids) + (self[mark] if mark else b"")
+            if plain:
+                word = unit.replace(" ", BLANK) if unit.isascii() else unit.encode().decode("latin-1").translate(BYTES)
+                ids = [t.id for t in self.model.tokenize(word)]
+            else:
+                ids = self.tokenizer.encode(unit, add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        self[unit] = found
         return found
 
     def encode(self, text: str) -> bytes:

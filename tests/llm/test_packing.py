@@ -14,7 +14,7 @@ TOKENIZER = packing.byte_level_tokenizer()
 THEIRS = Tokenizer.from_str(TOKENIZER)
 THEIRS.encode_special_tokens = True
 ENCODER = packing.Encoder(TOKENIZER)
-TEXTS = st.text(st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from(list("aetn 's.,\n\t\r\x1c\x85\xa0 19éß"))), max_size=60)
+TEXTS = st.text(st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from(list("aetn 's.,*_\n\t\r\x1c\x85\xa0 19éß"))), max_size=60)
 
 
 def ids_of(data):
