@@ -17,6 +17,7 @@ import os
 import re
 import struct
 from bisect import bisect_left, insort
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -31,7 +32,7 @@ from runcast.sources.tables import read_table
 
 #: Tokens of a sequence, and the id that ends a document.
 CAPACITY, END = 2048, 0
-#: Words whose tokens a task remembers.
+#: Words whose tokens a Python worker remembers.
 CACHED_WORDS = 600_000
 #: A word with the white space before it. Byte-level tokens never cross from
 #: one such unit into the next. (The four separators U+001C to U+001F are
@@ -75,6 +76,13 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, UNIT.findall(text)))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str) -> Encoder:
+    """The encoder of this Python worker, which the tasks it runs one after
+    another share, so that each word is encoded once a worker, not once a task."""
+    return Encoder(tokenizer)
+
+
 def cut_points(length: int, capacity: int) -> list[int]:
     """Where the pieces of a document start and end. Only the first can be
     shorter than ``capacity``."""
@@ -91,7 +99,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
 
     def pieces(texts):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encoder = Encoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for batch in texts:
             rows = []
             for text in batch:
