@@ -18,6 +18,7 @@ import re
 import struct
 from bisect import bisect_left, insort
 from functools import lru_cache
+from uuid import uuid4
 from zlib import crc32
 
 import numpy as np
@@ -77,9 +78,9 @@ class Encoder(dict):
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(tokenizer: str) -> Encoder:
-    """The encoder of this Python worker, which the tasks it runs one after
-    another share, so that each word is encoded once a worker, not once a task."""
+def shared_encoder(tokenizer: str, job: str) -> Encoder:
+    """The encoder that a Python worker uses for all its tasks of one job, so
+    that it encodes a word once, not once a task. Another job starts afresh."""
     return Encoder(tokenizer)
 
 
@@ -97,9 +98,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
     fields = {"start": "bigint", "length": "bigint", "ids_crc32": "bigint"} | ({"ids": "binary"} if with_ids else {})
     arrow = pa.list_(pa.struct([(n, pa.binary() if t == "binary" else pa.int64()) for n, t in fields.items()]))
 
+    job = uuid4().hex
+
     def pieces(texts):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encoder = shared_encoder(tokenizer)
+        encoder = shared_encoder(tokenizer, job)
         for batch in texts:
             rows = []
             for text in batch:
