@@ -15,6 +15,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from heapq import heapreplace
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -85,7 +86,7 @@ class Vocabulary:
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Codes and counts + 1 of the tokens, and those not common."""
         words = tokens_of(text)
-        rank = np.array([self.rank.get(w, -1) for w in words])
+        rank = np.fromiter(map(self.rank.get, words, repeat(-1)), np.int64, len(words))
         if not len(self.rank):
             return np.array([HEAD * WORDS + _tail(w) for w in words]), np.ones(len(words)), words
         code, count = self.code[rank], self.counts[rank] + 1
@@ -108,10 +109,15 @@ class Vocabulary:
         return {k: v.astype(np.float32) for k, v in weights.items()}
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(1, keepdims=True)
-    x -= np.log(np.exp(x).sum(1, keepdims=True))
-    return x
+def _softmax(scores: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``scores`` has a row for each choice and a column for each place. The
+    log chance of the choice ``of`` each place, and the chances of all."""
+    scores -= scores.max(0)
+    found = scores[of, np.arange(len(of))]
+    chances = np.exp(scores, out=scores)
+    total = chances.sum(0)
+    chances /= total
+    return found - np.log(total), chances
 
 
 def _outputs(w: dict, states: np.ndarray, codes: np.ndarray, gradient: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -120,27 +126,29 @@ def _outputs(w: dict, states: np.ndarray, codes: np.ndarray, gradient: dict | No
     returns the gradient of the states too."""
     head = codes < HEAD * WORDS
     of = np.where(head, codes // WORDS, codes - HEAD * WORDS + HEAD)
-    logs, back = _log_softmax(states @ w["classes"] + w["class_bias"]), None
-    found = logs[np.arange(len(of)), of]
+    found, error = _softmax(w["classes"].T @ states.T + w["class_bias"][:, None], of)
+    back = None
     if gradient is not None:
-        error = np.exp(logs)
-        error[np.arange(len(of)), of] -= 1
-        gradient["classes"] += states.T @ error
-        gradient["class_bias"] += error.sum(0)
-        back = error @ w["classes"].T
+        error[of, np.arange(len(of))] -= 1
+        gradient["classes"] += (error @ states).T
+        gradient["class_bias"] += error.sum(1)
+        back = error.T @ w["classes"].T
     order = np.flatnonzero(head)
     order = order[np.argsort(of[order], kind="stable")]
     edges = np.searchsorted(of[order], np.arange(HEAD + 1))
+    states, words, logs = states[order], codes[order] % WORDS, np.empty(len(order), found.dtype)
+    more = np.empty_like(states)
     for k in np.flatnonzero(np.diff(edges)):
-        at = order[edges[k] : edges[k + 1]]
-        word, logs = codes[at] % WORDS, _log_softmax(states[at] @ w["words"][k] + w["word_bias"][k])
-        found[at] += logs[np.arange(len(at)), word]
+        at = slice(edges[k], edges[k + 1])
+        logs[at], error = _softmax(w["words"][k].T @ states[at].T + w["word_bias"][k][:, None], words[at])
         if gradient is not None:
-            error = np.exp(logs)
-            error[np.arange(len(at)), word] -= 1
-            gradient["words"][k] += states[at].T @ error
-            gradient["word_bias"][k] += error.sum(0)
-            back[at] += error @ w["words"][k].T
+            error[words[at], np.arange(error.shape[1])] -= 1
+            gradient["words"][k] += (error @ states[at]).T
+            gradient["word_bias"][k] += error.sum(1)
+            more[at] = error.T @ w["words"][k].T
+    found[order] += logs
+    if back is not None:
+        back[order] += more
     return found, back
 
 
@@ -219,25 +227,24 @@ def train(w: dict, texts: list[np.ndarray]) -> dict:
         g = {k: np.zeros_like(v) for k, v in w.items()}
         h, kept = _run(w, h, inputs, active)
         old, keep, reset, new, turned, states = map(np.concatenate, zip(*kept))
-        cuts = np.cumsum(active)[:-1]
         _, back = _outputs(w, states, _flat(codes, active), g)
-        # What a state's gradient is multiplied by for each gate and the content.
+        # What a state's gradient is multiplied by for each gate and the content,
+        # and for what these passed on from the state before.
         content = (1 - keep) * (1 - new**2)
-        slopes = np.concatenate([(old - new) * keep * (1 - keep), content * turned * reset * (1 - reset), content], 1)
-        later, gates = np.zeros((0, STATE), np.float32), []
-        turn = w["turn"].T.copy()
-        for t, (d, slope, k, r) in reversed(list(enumerate(zip(*(np.split(x, cuts) for x in (back, slopes, keep, reset)))))):
+        slopes = np.stack([(old - new) * keep * (1 - keep), content * turned * reset * (1 - reset), content], 1)
+        passed = slopes.copy()
+        passed[:, 2] *= reset
+        later, turn, fresh = np.zeros((0, STATE), np.float32), w["turn"].T.copy(), (inputs == START).any(1)
+        ends = np.cumsum(active)
+        for t in reversed(range(len(active))):
+            at = slice(ends[t] - active[t], ends[t])
+            d = back[at]
             d[: len(later)] += later
-            gate = slope * np.tile(d, 3)
-            gates.append(gate)
-            through = gate.copy()
-            through[:, 2 * STATE :] *= r
-            later = d * k + through @ turn
-            if (inputs[t] == START).any():
+            later = (passed[at] * d[:, None]).reshape(len(d), -1) @ turn
+            later += d * keep[at]
+            if fresh[t]:
                 later *= inputs[t, : active[t], None] != START
-        gates = np.concatenate(gates[::-1])
-        through = gates.copy()
-        through[:, 2 * STATE :] *= reset
+        gates, through = ((x * back[:, None]).reshape(len(back), -1) for x in (slopes, passed))
         g["turn"] += old.T @ through
         read = _flat(inputs, active)
         order = np.argsort(read, kind="stable")
