@@ -21,7 +21,8 @@ from runcast.llm.common import characters, crc_remainder, ngram_hashes, portions
 from runcast.sources.tables import read_table
 
 BUCKETS = 1 << 15
-ROUNDS, TOLERANCE = 30, 1e-3
+#: A text's shares have settled once none moves by more in a step.
+TOLERANCE = 1e-3
 #: What a further language must add to the log-likelihood, for each unit of the
 #: log of the number of trigrams. Trigrams overlap, so it is over one half.
 PENALTY = 3.0
@@ -84,18 +85,25 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
 
 
 def mixture_shares(chances: np.ndarray, count: np.ndarray, text: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation maximisation for many texts at once. Row i of ``chances``
-    says how likely each language is to give a trigram that occurs
-    ``count[i]`` times in text ``text[i]`` (rising, none left out). Languages
-    whose start in ``shares`` is 0 stay out. Returns shares and likelihoods."""
+    """Expectation maximisation for many texts at once, each until its own
+    shares have settled. Row i of ``chances`` says how likely each language is
+    to give a trigram that occurs ``count[i]`` times in text ``text[i]``
+    (rising, none left out). Languages whose start in ``shares`` is 0 stay
+    out. Returns shares and likelihoods."""
     starts = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
-    total = np.add.reduceat(count, starts)[:, None]
-    for _ in range(ROUNDS):
-        joint = chances * shares[text]
-        new = np.add.reduceat(joint * (count / joint.sum(1))[:, None], starts) / total
-        change, shares = np.abs(new - shares).max(), new
-        if change < TOLERANCE:
-            break
+    shares, moving = shares.copy(), np.arange(len(starts))
+    rows, times, of, first = chances, count, text, starts
+    while len(moving):
+        joint = rows * shares[of]
+        new = np.add.reduceat(joint * (times / joint.sum(1))[:, None], first)
+        new /= new.sum(1, keepdims=True)
+        go_on = np.abs(new - shares[moving]).max(1) >= TOLERANCE
+        shares[moving] = new
+        if not go_on.all():
+            moving = moving[go_on]
+            left = np.repeat(go_on, np.diff(np.r_[first, len(of)]))
+            rows, times, of = rows[left], times[left], of[left]
+            first = np.flatnonzero(np.r_[True, of[1:] != of[:-1]][: len(of)])
     return shares, np.add.reduceat(count * np.log((chances * shares[text]).sum(1)), starts)
 
 

@@ -1,4 +1,7 @@
 import random
+from zlib import crc32
+
+import numpy as np
 
 from runcast.llm import language_id
 from tests.llm.rows import documents
@@ -27,3 +30,31 @@ def test_nothing_to_learn_from(spark):
     model = language_id.learn_languages(docs)
     assert [r.lang_pred for r in language_id.identify(docs, model).collect()] == ["und"]
     assert language_id.identify(docs.limit(0), model).count() == 0
+
+
+def test_shares_do_not_depend_on_other_texts():
+    """Each text by itself, against plain steps on it until it has settled."""
+    rng = np.random.default_rng(3)
+    texts = 40
+    text = np.sort(np.r_[np.arange(texts), rng.integers(0, texts, 900)])
+    count, chances = rng.integers(1, 5, len(text)), rng.dirichlet(np.ones(4), len(text))
+    start = np.full((texts, 4), 0.25)
+    shares, likelihood = language_id.mixture_shares(chances, count, text, start)
+    steps = []
+    for t in range(texts):
+        p, n, now = chances[text == t], count[text == t], start[t]
+        for step in range(10_000):
+            before, now = now, sum(c * row * now / (row @ now) for row, c in zip(p, n)) / n.sum()
+            if abs(now - before).max() < language_id.TOLERANCE:
+                break
+        steps.append(step)
+        assert np.allclose(shares[t], now, atol=1e-9) and np.isclose(likelihood[t], n @ np.log(p @ now))
+    assert max(steps) > 30 > min(steps)
+
+
+def test_held_out_documents(spark, tmp_path):
+    docs = documents(spark, [" ".join(WORDS["a"])] * 20, "a").union(documents(spark, [(i, " ".join(WORDS["b"])) for i in range(20, 60)], "b"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = language_id.document_languages(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows if r.held_out} == {i for i in range(60) if crc32(str(i).encode()) % 4 == 2}
+    assert all(r.lang_pred == ("a" if r.doc_id < 20 else "b") for r in rows)
