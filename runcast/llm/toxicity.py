@@ -15,7 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,9 @@ SIZES = (3, 4, 5, 6)
 BUCKETS = 1 << 20
 #: Labelled texts of each class that the classifier is fitted on, at most.
 TEXTS_PER_CLASS = 4000
-#: N-grams that it may use, those whose ratio is the surest.
-FEATURES = 1000
+#: N-grams are used whose ratio is more than so many standard errors from 0,
+#: however many they are. At 2, tens of thousands would pass by chance.
+SURE = 3.5
 #: Texts of a score from here on count as toxic.
 THRESHOLD = 0.7
 
@@ -87,25 +89,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     counts = sample.mapInArrow(_class_counts, "bucket long, positive long, negative long").groupBy("bucket").agg(F.sum("positive").alias("p"), F.sum("negative").alias("q"))
     p, q = (F.col("p") + 1) / (positives + 2), (F.col("q") + 1) / (n - positives + 2)
     ratio = F.log(p / q)
-    sure = F.abs(ratio) / F.sqrt(1 / (F.col("p") + 1) + 1 / (F.col("q") + 1))
-    best = counts.select("bucket", ratio.alias("ratio"), sure.alias("sure")).where("sure > 2").orderBy(F.desc("sure"), "bucket").limit(FEATURES).collect()
-    best = sorted((r.bucket, r.ratio) for r in best)
-    if not best:
+    error = F.sqrt(1 / (F.col("p") + 1) + 1 / (F.col("q") + 1))
+    # No more rows than BUCKETS.
+    sure = counts.select("bucket", ratio.alias("ratio")).where(F.abs(ratio) > SURE * error).orderBy("bucket").toPandas()
+    if sure.empty:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), prior)
-    buckets, ratios = np.array([b for b, _ in best]), np.array([r for _, r in best])
+    buckets, ratios = sure["bucket"].to_numpy(), sure["ratio"].to_numpy()
+    wanted = np.zeros(BUCKETS, bool)
+    wanted[buckets] = True
 
-    def scaled(texts: pa.Array) -> pa.Array:
-        x, at = np.zeros((len(texts), len(buckets))), 0
-        wanted = np.isin(np.arange(BUCKETS), buckets)
+    def held(texts: pa.Array) -> pa.Array:
+        names, counts = [np.empty(0, np.int64)], [[0]]
         for part in portions(texts):
             text, bucket = _occurrences(part, wanted)
-            place = np.searchsorted(buckets, bucket)
-            x[at + text, place] = ratios[place]
-            at += len(part)
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * len(buckets)), pa.array(x.ravel()))
-
-    features = F.arrow_udf(scaled, "array<double>", F.ArrowUDFType.SCALAR)
-    rows = sample.select(array_to_vector(features("text")).alias("features"), F.col("toxic").cast("double").alias("label"))
+            names.append(bucket)
+            counts.append(np.bincount(text, minlength=len(part)))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(names)).cast(pa.string()))
+
+    ngrams = F.arrow_udf(held, "array<string>", F.ArrowUDFType.SCALAR)
+    rows = sample.select(ngrams("text").alias("ngrams"), F.col("toxic").cast("double").alias("label"))
+    found = CountVectorizerModel.from_vocabulary([str(b) for b in buckets], "ngrams", "found").transform(rows)
+    rows = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="found", outputCol="features").transform(found)
     fitted = LogisticRegression(regParam=1e-4, standardization=False, maxIter=60).fit(rows)
     bias = fitted.intercept + prior - math.log(positives / (n - positives))
     return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, bias)

@@ -1,4 +1,5 @@
 import random
+from zlib import crc32
 
 from runcast.llm import toxicity
 from tests.llm.rows import documents
@@ -37,3 +38,16 @@ def test_odd_texts_and_missing_labels(spark):
     model = toxicity.fit_toxicity(docs, one_class)
     assert {r[0] < 0.5 for r in docs.select(toxicity.toxicity_score("text", model)).collect()} == {True}
     assert toxicity.drop_toxic(docs.limit(0), one_class).count() == 0
+
+
+def test_held_out_documents(spark, tmp_path):
+    """Labels of the held-out third are wrong on purpose: no score may follow them."""
+    texts = made_up_posts(400, 5)
+    held_out = [crc32(str(i).encode()) % 3 == 1 for i in range(400)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, int((i % 4 == 0) != held_out[i])) for i in range(400)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = {r.doc_id: r for r in toxicity.document_toxicity(spark, str(tmp_path)).collect()}
+    assert [rows[i].held_out for i in range(400)] == held_out
+    right = [rows[i].predicted == int(i % 4 == 0) for i in range(400) if held_out[i]]
+    assert sum(right) >= 0.95 * len(right)
