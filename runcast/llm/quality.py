@@ -75,8 +75,9 @@ def text_counts(text: Column | str) -> Column:
     return F.arrow_udf(count, f"struct<{kind}>", F.ArrowUDFType.SCALAR).asNondeterministic()(as_bytes(text))
 
 
-#: A limit is sought between the quantiles at these ranks.
-TAIL = [0.9 + i / 100 for i in range(11)]
+#: A limit is sought between the quantiles at the ranks from 0.9 on. From the
+#: median to the first of them is the group's ordinary spread.
+RANKS = [0.5, *(0.9 + i / 100 for i in range(10)), 1.0]
 #: Size of the sketches; ranks are right to about 0.3%.
 SKETCH = 1000
 
@@ -96,15 +97,18 @@ def _base_failed() -> Column:
 
 
 def tail_limit(quantiles: Column) -> Column:
-    """The middle of the widest gap between neighbouring values of a rising
-    array. Values past it stand apart from the rest of their group."""
+    """The middle of the widest gap between neighbouring quantiles of the tail
+    (see ``RANKS``), if it is wider than the group's ordinary spread: values
+    past it stand apart from the rest. Else the largest value, so that the
+    upper end of an ordinary group is kept."""
     gap = lambda i: F.struct((quantiles[i] - quantiles[i - 1]).alias("gap"), ((quantiles[i] + quantiles[i - 1]) / 2).alias("limit"))
-    return F.array_max(F.transform(F.sequence(F.lit(1), F.lit(len(TAIL) - 1)), gap))["limit"]
+    widest = F.array_max(F.transform(F.sequence(F.lit(2), F.lit(len(RANKS) - 1)), gap))
+    return F.when(widest["gap"] > quantiles[1] - quantiles[0], widest["limit"]).otherwise(quantiles[len(RANKS) - 1])
 
 
 def _limits(sketches: DataFrame) -> list[Column]:
     """The limit of each measure, and the sketched rows ``n``."""
-    quantiles = {m: F.array(*[F.kll_sketch_get_quantile_double(m, F.lit(p)) for p in TAIL]) for m in _measures()}
+    quantiles = {m: F.array(*[F.kll_sketch_get_quantile_double(m, F.lit(p)) for p in RANKS]) for m in _measures()}
     return [*[tail_limit(q).alias(m) for m, q in quantiles.items()], F.kll_sketch_get_n_double(next(iter(quantiles))).alias("n")]
 
 

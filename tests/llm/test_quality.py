@@ -80,3 +80,13 @@ def test_each_measure_has_a_limit_for_each_group(spark, monkeypatch):
 def test_empty_table(spark):
     assert quality.quality_verdicts(documents(spark, [])).count() == 0
     assert quality.drop_low_quality(documents(spark, [None, "x"])).count() == 0
+
+
+def test_ordinary_groups_are_kept_whole(spark):
+    """Word lengths spread evenly: the longest are no outliers. One text far
+    beyond them, in enough copies to show in the quantiles, is."""
+    even = [" ".join(f"{k:0{3 + i % 6}d}" for k in range(100, 130)) for i in range(150)]
+    kept = quality.drop_low_quality(documents(spark, even))
+    assert kept.count() == len(even)
+    far = [" ".join(f"{k:040d}" for k in range(30))] * 8
+    assert quality.drop_low_quality(documents(spark, even + far)).count() == len(even)
