@@ -44,6 +44,13 @@ def test_threshold_sweep_laws(spark, sf001):
     assert predicted == sorted(predicted, reverse=True)
 
 
+def test_model_frame_derives_from_the_row_itself(spark):
+    columns = [*loans.NUMERIC, "account_id", "delinquent"]
+    same = [{c: 1 for c in columns} | {"split": "train", "phone_plan": "a", "job_type": "b", "income": i} for i in (1, 2)]
+    frame = loans.model_frame(spark.createDataFrame(same))
+    assert sorted((r.income, r.debt_to_income) for r in frame.collect()) == [(1, 1.0), (2, 0.5)]
+
+
 def test_sweep_buckets_exact_at_thresholds(spark):
     # Scores sitting exactly on a threshold are counted as predicted positive.
     df = spark.createDataFrame([(0.29, 1.0), (0.07, 0.0), (0.5, 1.0), (1.0, 1.0)], "score double, y double")
