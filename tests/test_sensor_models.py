@@ -117,3 +117,9 @@ def test_held_out_scores_come_from_the_other_folds(spark):
         for unit in range(1, 11):
             probs = {r.label: r.prob for r in scores if r.id == unit and r.model == model}
             assert abs(sum(probs.values()) - 1) < 1e-9 and max(probs, key=probs.get) == unit % 2
+
+
+def test_forest_learns_more_than_100_classes(spark):
+    rows = spark.range(240).selectExpr("id AS unit", "id AS time", "CAST(id % 120 AS INT) AS label", "array(CAST(id % 120 AS DOUBLE)) AS features")
+    scored, _ = sm.fit_score_forest(rows, rows, list(range(120)), trees=2, depth=3)
+    assert scored.select("label").distinct().count() == 120
