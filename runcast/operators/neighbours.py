@@ -1,5 +1,5 @@
-"""Exact k nearest neighbours (Euclidean) within one table of points,
-by grid blocking with verification.
+"""Exact k nearest neighbours (Euclidean) within one table of points, by
+comparing blocks of points.
 
 Copies collapse first: points with the same vector become one distinct
 point that carries its ``k + 1`` smallest keys.  The keys are picked with a
@@ -7,36 +7,60 @@ limited window, which Spark applies per map partition before the shuffle,
 so a vector held by a third of all points moves only ``k + 1`` rows per
 partition and never becomes a group of all-pairs comparisons.
 
-Distinct points are bucketed into square cells of width w on two
-coordinates; each is compared only with distinct points in its own and the
-eight surrounding cells.  Any point outside that block is more than w away,
-so a point whose (k+1)-th nearest candidate key lies within w has its exact
-nearest keys.  The other points go to the next round with w doubled.  Each
-original point then takes its vector's list without itself.  Work per round
-grows with the distinct points per block, never with all pairs of the table.
+Distinct points are compared in blocks, and a task keeps only each point's
+nearest ``k + 1`` of a block, so pairs of points are never rows and dense
+regions cost no more than others.  A point's nearest of all blocks are then
+merged, and each original point takes its vector's list without itself.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runcast.session import cut_lineage
+from runcast.operators.blocks import compare_blocks, found_pairs, lowest
+from runcast.session import cut_lineage, ship_with_tasks
+
+ship_with_tasks(sys.modules[__name__])
+
+#: The most points of a block, and how many distances are worked out at once.
+BLOCK, CELLS = 20_000, 200_000
+
 
+def _nearest_of_block(keep: int):
+    """The ``keep`` points of one block nearest to each point of another."""
 
-def _sq_dist(a: str, b: str):
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v)
+    def nearest(left: pa.Table, right: pa.Table) -> pa.Table:
+        right, found = right.sort_by("pid"), []
+        a, b = left["pid"].to_numpy(), right["pid"].to_numpy()
+        if len(a) and len(b):
+            x, y = (np.array(t["vec"].to_pylist(), float).reshape(len(t), -1).T for t in (left, right))
+            step = max(1, CELLS // len(b))
+            for low in range(0, len(a), step):
+                square = 0.0
+                for mine, other in zip(x[:, low : low + step], y):
+                    apart = mine[:, None] - other
+                    square += apart * apart
+                row, column, value = lowest(np.sqrt(square), keep)
+                found.append((a[low : low + step][row], b[column], value))
+        return found_pairs(found, left.schema.field("pid").type, "distance")
 
+    return nearest
 
-def k_nearest(points: DataFrame, key: str, vec: str, k: int, width: float = 0.5) -> DataFrame:
+
+def k_nearest(points: DataFrame, key: str, vec: str, k: int, block: int = BLOCK) -> DataFrame:
     """``(key, neighbour, rank, distance)`` for each point's k nearest other
-    points (fewer if the table is smaller), ties by smaller neighbour key."""
+    points (fewer if the table is smaller), ties by smaller neighbour key. A
+    task compares at most about ``block`` points with as many others."""
     pts = cut_lineage(points.select(key, vec))
-    total = pts.count()
-    want = min(k, max(total - 1, 0))
-    schema = f"{key} {dict(pts.dtypes)[key]}, neighbour {dict(pts.dtypes)[key]}, rank int, distance double"
+    want = min(k, max(pts.count() - 1, 0))
+    kind = dict(pts.dtypes)[key]
     if want == 0:
-        return pts.sparkSession.createDataFrame([], schema)
+        return pts.sparkSession.createDataFrame([], f"{key} {kind}, neighbour {kind}, rank int, distance double")
     keep = want + 1
     first = F.row_number().over(Window.partitionBy(vec).orderBy(key))
     distinct = cut_lineage(
@@ -44,36 +68,19 @@ def k_nearest(points: DataFrame, key: str, vec: str, k: int, width: float = 0.5)
         .groupBy(vec).agg(F.array_sort(F.collect_list(key)).alias("keys"))
         .withColumn("pid", F.col("keys")[0])
     )
-    open_pts = distinct.select("pid", vec)
-    found = []
-    offsets = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    w = width
-    while True:
-        cell_i = F.floor(F.col(vec)[0] / F.lit(w)).cast("long")
-        cell_j = F.floor(F.col(vec)[1] / F.lit(w)).cast("long")
-        everyone = distinct.select(F.col(vec).alias("nb_vec"), "keys", cell_i.alias("ci"), cell_j.alias("cj"))
-        probes = open_pts.select("pid", vec, cell_i.alias("i0"), cell_j.alias("j0"), F.explode(offsets).alias("o")).select(
-            "pid", vec, (F.col("i0") + F.col("o.di")).alias("ci"), (F.col("j0") + F.col("o.dj")).alias("cj")
-        )
-        cand = probes.join(everyone, ["ci", "cj"]).select(
-            "pid", F.sqrt(_sq_dist(vec, "nb_vec")).alias("distance"), F.explode("keys").alias("nb")
-        )
-        rank = F.row_number().over(Window.partitionBy("pid").orderBy("distance", "nb"))
-        best = cut_lineage(cand.withColumn("rank", rank).where(F.col("rank") <= keep))
-        ok = best.groupBy("pid").agg(F.count("*").alias("n"), F.max("distance").alias("reach")).where(
-            (F.col("n") >= keep) & (F.col("reach") <= w)
-        ).select("pid")
-        found.append(best.join(ok, "pid", "left_semi"))
-        open_pts = cut_lineage(open_pts.join(ok, "pid", "left_anti"))
-        if open_pts.limit(1).count() == 0:
-            break
-        w *= 2
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
+    ours = distinct.select("pid", F.col(vec).alias("vec"))
+    found = compare_blocks(ours, ours, "pid", _nearest_of_block(keep), f"a {kind}, b {kind}, distance double", block)
+
+    def best(entries: DataFrame, by: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("a").orderBy("distance", by))
+        return entries.withColumn("r", rank).where(F.col("r") <= keep).drop("r")
+
+    # No copy of a point beyond the nearest k + 1 distinct ones can be among the nearest k + 1.
+    near = best(found, "b").join(distinct.select(F.col("pid").alias("b"), "keys"), "b")
+    near = best(near.select("a", "distance", F.explode("keys").alias("nb")), "nb")
     # At most k + 1 entries per distinct point, sorted by distance then key.
-    lists = out.groupBy("pid").agg(F.array_sort(F.collect_list(F.struct("distance", "nb"))).alias("near"))
-    by_vec = distinct.select(vec, "pid").join(lists, "pid").select(vec, "near")
+    lists = near.groupBy("a").agg(F.array_sort(F.collect_list(F.struct("distance", "nb"))).alias("near"))
+    by_vec = distinct.select(vec, F.col("pid").alias("a")).join(lists, "a").select(vec, "near")
     mine = pts.join(by_vec, vec).select(
         key, F.slice(F.filter("near", lambda e: e["nb"] != F.col(key)), 1, want).alias("near")
     )

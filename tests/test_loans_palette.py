@@ -181,3 +181,14 @@ def test_fold_stability_has_a_row_for_each_number_of_folds(spark, sf0001):
     rows = loans.kfold_stability(spark, sf0001, ks=(3, 5)).collect()
     assert [(r.k, r.folds) for r in rows] == [(3, 3), (5, 5)]
     assert all(0 <= r.mean_f1 <= 1 for r in rows)
+
+
+def test_k_nearest_merges_the_nearest_of_many_blocks(spark):
+    from runcast.operators.neighbours import k_nearest
+
+    points = {i: (float(i * i % 37), float(i * 7 % 11), float(i % 3)) for i in range(80)}
+    df = spark.createDataFrame([(i, list(v)) for i, v in points.items()], "id long, v array<double>")
+    got = {(r.id, r.rank): r.neighbour for r in k_nearest(df, "id", "v", 4, block=20).collect()}
+    for i, v in points.items():
+        near = sorted((sum((x - y) ** 2 for x, y in zip(v, w)), j) for j, w in points.items() if j != i)
+        assert [got[i, rank] for rank in range(1, 5)] == [j for _, j in near[:4]]
