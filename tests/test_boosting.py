@@ -74,3 +74,17 @@ def test_without_classes_or_features(spark):
     p = {r.label: r.p for r in sm.boosted_scores(rows, rows.limit(1), [0, 10]).collect()}
     assert np.isclose(p[10], 2 / 3)
     assert {r.p for r in sm.boosted_scores(rows.where(F.col("label") == 10), rows, [10]).collect()} == {1.0}
+
+
+def test_deep_nodes_pass_on_rows_instead_of_histograms(spark, monkeypatch):
+    x, label = made_up_rows(300, 6)
+    data = sm.BinnedRows(table(spark, x, label), [0, 10, 20, 30])
+    settings = [boosting.Model(4, 0.3), boosting.Model(4, 0.3)]
+    by_rows = data.fit([settings[0]], 2)[0]
+    rows = data.rows.select("bins", F.col("idx").cast("int").alias("idx"), F.lit(-1).alias("fold"))
+    size = lambda: rows.mapInArrow(boosting._node_parts([by_rows], 3, 3, 4), boosting.PART).selectExpr("sum(length(sums) + length(bins) + length(idx))").head()[0]
+    assert size() <= 300 * (3 + 4)
+    monkeypatch.setattr(boosting, "ROWS", 0)
+    assert size() > 300 * (3 + 4)
+    by_sums = data.fit([settings[1]], 2)[0]
+    assert all(np.allclose(a, b, atol=1e-5) for s, t in zip(by_rows.trees, by_sums.trees) for a, b in zip(s, t))
