@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from runcast.operators.kmeans import group_kmeans
 from runcast.operators.neighbours import k_nearest
 from runcast.plans import baskets, palette
 from runcast.sources.tables import read_table
@@ -34,6 +35,17 @@ def test_palette_does_not_depend_on_row_order(spark, sf0001):
     assert found == per_image
 
 
+def test_palettes_of_all_sizes_share_one_pass(spark):
+    colors = [(1, i * 7 % 50, i * 11 % 60, i, 1 + i % 3) for i in range(60)] + [(2, 5, 5, 5, 4)]
+    colors = spark.createDataFrame(colors, "image_id long, r int, g int, b int, n long")
+    both = group_kmeans(colors, "image_id", [2, 5])
+    assert "Explode" not in both._jdf.queryExecution().optimizedPlan().toString()
+    for k in (2, 5):
+        alone = group_kmeans(colors, "image_id", [k])
+        assert sorted(both.where(F.col("k") == k).collect()) == sorted(alone.collect())
+        assert alone.where("image_id = 1").select("cluster").distinct().count() == k
+
+
 def test_stream_reads_a_table_of_part_files(spark, sf0001, tmp_path):
     read_table(spark, sf0001, "insurance_claims").repartition(3).write.parquet(str(tmp_path / "insurance_claims.parquet"))
     streamed = jobs.claims_stream_upsert(spark, str(tmp_path))
