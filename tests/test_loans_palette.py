@@ -183,6 +183,14 @@ def test_fold_stability_has_a_row_for_each_number_of_folds(spark, sf0001):
     assert all(0 <= r.mean_f1 <= 1 for r in rows)
 
 
+def test_folds_learn_in_shared_passes(spark, sf0001):
+    spark.sparkContext.setJobGroup("folds", "fold models")
+    loans.kfold_stability(spark, sf0001, ks=(49,))
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("folds"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs < 49
+
+
 def test_k_nearest_merges_the_nearest_of_many_blocks(spark):
     from runcast.operators.neighbours import k_nearest
 
